@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses
-from crashlens.sources.tables import CrashTables
+from crashlens.plans import analyses, approx, profiles, quality, worded
+from crashlens.sources.sink import fresh_dir, store_and_reload
+from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
 
 def _tables(spark: SparkSession, root: str) -> CrashTables:
@@ -68,3 +69,184 @@ def speeding_makes(spark: SparkSession, root: str) -> DataFrame:
 
 def speeding_filter_lists(spark: SparkSession, root: str) -> DataFrame:
     return analyses.speeding_filter_lists(_tables(spark, root).units)
+
+
+# Analyses as their questions are worded.
+
+def fatal_no_airbag_makes_by_crash(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return worded.fatal_no_airbag_makes_by_crash(t.units, t.persons)
+
+
+def licensed_hit_and_run_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return worded.licensed_hit_and_run_vehicles(t.units, t.persons)
+
+
+def female_free_crash_states(spark: SparkSession, root: str) -> DataFrame:
+    return worded.female_free_crash_states(_tables(spark, root).persons)
+
+
+def alcohol_crash_zips_by_crash(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return worded.alcohol_crash_zips_by_crash(t.units, t.persons)
+
+
+def insured_high_damage_numeric(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return worded.insured_high_damage_numeric(t.units, t.damages)
+
+
+def speeding_makes_by_charge_states(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return worded.speeding_makes_by_charge_states(t.units, t.persons, t.charges)
+
+
+# Profiles and summaries.
+
+def make_unit_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.make_unit_counts(_tables(spark, root).units)
+
+
+def crashes_with_many_persons(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.crashes_with_many_persons(_tables(spark, root).persons)
+
+
+def distinct_vin_count(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.distinct_vin_count(_tables(spark, root).units)
+
+
+def body_style_make_rank(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.body_style_make_rank(_tables(spark, root).units)
+
+
+def top_make_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.top_make_per_state(_tables(spark, root).units)
+
+
+def top_charges(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.top_charges(_tables(spark, root).charges)
+
+
+def most_common_licence_state(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.most_common_licence_state(_tables(spark, root).persons)
+
+
+def casualty_make_positions(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.casualty_make_positions(_tables(spark, root).units)
+
+
+def lenient_state_code_cast(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.lenient_state_code_cast(_tables(spark, root).units)
+
+
+def keyword_factor_units(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.keyword_factor_units(_tables(spark, root).units)
+
+
+def top_colour_units_by_make(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.top_colour_units_by_make(_tables(spark, root).units)
+
+
+def crash_fanout_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.crash_fanout_profile(t.units, t.persons, t.charges, t.damages)
+
+
+def make_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.make_scorecard(_tables(spark, root).units)
+
+
+def licence_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.licence_state_summary(_tables(spark, root).persons)
+
+
+def crash_severity_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.crash_severity_summary(t.units, t.persons, t.charges, t.damages)
+
+
+def own_vehicle_fatal_no_airbag_makes(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.own_vehicle_fatal_no_airbag_makes(t.units, t.persons)
+
+
+def own_vehicle_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.own_vehicle_ethnicity_by_body_style(t.units, t.persons)
+
+
+def body_style_injury_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.body_style_injury_profile(t.units, t.persons)
+
+
+def speeding_charges_by_licence_type(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.speeding_charges_by_licence_type(t.charges, t.persons)
+
+
+def unit_licence_conditions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profiles.unit_licence_conditions(t.units, t.endorsements, t.restrictions)
+
+
+def age_band_fatalities(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.age_band_fatalities(_tables(spark, root).persons)
+
+
+def vin_repeat_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.vin_repeat_crashes(_tables(spark, root).units)
+
+
+def charge_text_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.charge_text_counts_normalized(_tables(spark, root).charges)
+
+
+def no_damage_property_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.no_damage_property_crashes(_tables(spark, root).damages)
+
+
+# Data quality.
+
+def orphan_crash_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.orphan_crash_rows({name: t.table(name) for name in CRASH_TABLES})
+
+
+def crashes_without_persons(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.crashes_without_persons(t.units, t.persons)
+
+
+def persons_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write persons without exact repeats as a Parquet table and return it as stored."""
+    deduped = quality.persons_dedup(_tables(spark, root).persons)
+    return store_and_reload(deduped, fresh_dir(spark, "persons_dedup"))
+
+
+def person_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.person_key_conflicts(_tables(spark, root).persons)
+
+
+def sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.sentinel_profile({name: t.table(name) for name in CRASH_TABLES})
+
+
+# Approximate summaries.
+
+def approx_distinct_vins(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_vins(_tables(spark, root).units)
+
+
+def approx_crashes_per_make(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_crashes_per_make(_tables(spark, root).units)
+
+
+def approx_age_quantiles_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_age_quantiles_by_severity(_tables(spark, root).persons)
+
+
+def approx_frequent_makes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_frequent_makes(_tables(spark, root).units)

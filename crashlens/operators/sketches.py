@@ -1,0 +1,62 @@
+"""Frequent-item sketch: Misra-Gries summaries computed per partition and merged.
+
+Each task keeps at most ``k`` counters while it reads its partition, so memory is
+bounded whatever the number of distinct values.  A batch of rows is counted exactly
+(Arrow batch to pandas ``value_counts``), merged into the counters, and if more than
+``k`` counters remain every counter is lowered by the (k+1)-th largest one and the
+non-positive ones are dropped.  That is the mergeable form of Misra-Gries (Agarwal et
+al., "Mergeable Summaries", PODS 2012): the per-task summaries are then merged by a
+grouped sum, and every merged count underestimates the true count by at most
+N / (k + 1), where N is the number of rows read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "value string, n long, is_total boolean"
+
+
+def _reduce(counters: dict, k: int) -> dict:
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {v: n - cut for v, n in counters.items() if n - cut > 0}
+
+
+def _summarize(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        total = 0
+        for pdf in batches:
+            values = pdf[column]
+            total += len(values)
+            for v, n in values.dropna().value_counts().items():
+                counters[v] = counters.get(v, 0) + int(n)
+            counters = _reduce(counters, k)
+        out = pd.DataFrame(
+            {"value": list(counters.keys()), "n": list(counters.values()), "is_total": False}
+        )
+        total_row = pd.DataFrame({"value": [None], "n": [total], "is_total": [True]})
+        yield pd.concat([out, total_row], ignore_index=True).astype({"n": "int64", "is_total": "bool"})
+
+    return run
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Merged Misra-Gries summary of a string ``column``: ``value``, ``estimate``.
+
+    Also returns the number of rows read as the row with ``value`` NULL and
+    ``is_total`` true.  Estimates never exceed the true count and fall short of it by
+    at most N / (k + 1).  NULL values are not counted as items.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarize(column, k), SUMMARY_SCHEMA
+    )
+    return summaries.groupBy("value", "is_total").agg(F.sum("n").alias("estimate"))

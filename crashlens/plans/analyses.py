@@ -84,7 +84,7 @@ WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE') AND VIN IS NOT NULL
 """
 
 
-def _killed_drivers_no_airbag(persons: DataFrame) -> DataFrame:
+def killed_drivers_no_airbag(persons: DataFrame) -> DataFrame:
     return persons.where(
         (F.col("PRSN_TYPE_ID") == "DRIVER")
         & (F.col("PRSN_INJRY_SEV_ID") == "KILLED")
@@ -92,7 +92,7 @@ def _killed_drivers_no_airbag(persons: DataFrame) -> DataFrame:
     )
 
 
-def _known_make(units: DataFrame) -> DataFrame:
+def known_make(units: DataFrame) -> DataFrame:
     return units.where(F.col("VEH_MAKE_ID") != "NA")
 
 
@@ -105,8 +105,8 @@ def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> D
     """
     counts = fanout_count(
         [
-            (_killed_drivers_no_airbag(persons), []),
-            (_known_make(units), ["VEH_MAKE_ID"]),
+            (killed_drivers_no_airbag(persons), []),
+            (known_make(units), ["VEH_MAKE_ID"]),
         ],
         on=["CRASH_ID"],
         name="CRASH_COUNT",
@@ -176,7 +176,7 @@ def casualty_totals(units: DataFrame) -> DataFrame:
     A row with either count NULL contributes nothing; a make with no contributing row
     gets a NULL total.
     """
-    return _known_make(units).groupBy("VEH_MAKE_ID").agg(
+    return known_make(units).groupBy("VEH_MAKE_ID").agg(
         F.sum(F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT")).alias("TOTAL_CASUALTIES_COUNT")
     )
 
@@ -195,11 +195,11 @@ LIMIT 3 OFFSET 2
 """
 
 
-def _usable_body_style(units: DataFrame) -> DataFrame:
+def usable_body_style(units: DataFrame) -> DataFrame:
     return units.where(~F.col("VEH_BODY_STYL_ID").isin(*EXCLUDED_BODY_STYLES))
 
 
-def _usable_ethnicity(persons: DataFrame) -> DataFrame:
+def usable_ethnicity(persons: DataFrame) -> DataFrame:
     return persons.where(~F.col("PRSN_ETHNICITY_ID").isin(*UNAVAILABLE_ETHNICITIES))
 
 
@@ -211,8 +211,8 @@ def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFra
     """
     counts = fanout_count(
         [
-            (_usable_body_style(units), ["VEH_BODY_STYL_ID"]),
-            (_usable_ethnicity(persons), ["PRSN_ETHNICITY_ID"]),
+            (usable_body_style(units), ["VEH_BODY_STYL_ID"]),
+            (usable_ethnicity(persons), ["PRSN_ETHNICITY_ID"]),
         ],
         on=["CRASH_ID"],
         name="ethnicity_count",
