@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approx, profiles, quality, worded
+from crashlens.plans import analyses, approx, profiles, quality, report, worded
 from crashlens.sources.sink import fresh_dir, store_and_reload
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
@@ -250,3 +250,24 @@ def approx_age_quantiles_by_severity(spark: SparkSession, root: str) -> DataFram
 
 def approx_frequent_makes(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_frequent_makes(_tables(spark, root).units)
+
+
+# Batch report and storage.
+
+def crash_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run all ten analyses as one batch job into a new folder; return the row counts."""
+    return report.crash_report(_tables(spark, root), fresh_dir(spark, "crash-report"))
+
+
+def crash_report_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ten analyses as a restartable report into a new folder; return the row counts."""
+    return report.crash_report_restartable(_tables(spark, root), fresh_dir(spark, "crash-report"))
+
+
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store the units table in a new Parquet folder and return the rows read back."""
+    return store_and_reload(_tables(spark, root).units, fresh_dir(spark, "units-copy"))
+
+
+# Reading the stored units back gives exactly the units rows.
+PARQUET_SINK_SQL = "SELECT * FROM units"

@@ -41,12 +41,30 @@ def fanout_count(
     Filters must be applied to each side beforehand.
     """
     on = list(on)
-    counted = []
-    for i, (df, keys) in enumerate(sides):
-        counted.append(df.groupBy(*on, *keys).agg(F.count(F.lit(1)).alias(f"_n{i}")))
-    joined = reduce(lambda a, b: a.join(b, on, "inner"), counted)
+    counted = [
+        (df.groupBy(*on, *keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n") for df, keys in sides
+    ]
+    return fanout_sum(counted, on, name)
+
+
+def fanout_sum(
+    sides: Sequence[tuple[DataFrame, Sequence[str], str]],
+    on: Sequence[str],
+    name: str,
+) -> DataFrame:
+    """Like :func:`fanout_count` for sides already counted per ``on`` and keys.
+
+    ``sides`` lists ``(frame, keys, count column)``; each frame holds at most one row per
+    value of ``on`` + keys.  The result sums, per all keys, the product of the sides'
+    counts over matching ``on`` values.
+    """
+    on = list(on)
+    renamed = [
+        df.select(*on, *keys, F.col(n).alias(f"_n{i}")) for i, (df, keys, n) in enumerate(sides)
+    ]
+    joined = reduce(lambda a, b: a.join(b, on, "inner"), renamed)
     product: Column = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(sides))])
-    all_keys = [k for _, keys in sides for k in keys]
+    all_keys = [k for _, keys, _ in sides for k in keys]
     return joined.groupBy(*all_keys).agg(F.sum(product).alias(name))
 
 

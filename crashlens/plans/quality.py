@@ -160,3 +160,20 @@ def _sentinel_sql() -> str:
 
 
 SENTINEL_PROFILE_SQL = _sentinel_sql()
+
+
+def load_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per loaded extract and column: its type ('bigint' or 'string') and non-NULL values."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        entries = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(f"c{i}").alias("non_null_count"))
+            for i, (c, t) in enumerate(df.dtypes)
+        ]
+        parts.append(
+            counts.select(F.explode(F.array(*entries)).alias("e")).select(
+                F.lit(name).alias("table_name"), "e.column_name", "e.data_type", "e.non_null_count"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
