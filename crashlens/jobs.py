@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approx, profiles, quality, report, worded
+from crashlens.plans import analyses, approx, building_blocks, profiles, quality, report, worded
 from crashlens.sources.sink import fresh_dir, store_and_reload
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
@@ -271,3 +271,96 @@ def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
 
 # Reading the stored units back gives exactly the units rows.
 PARQUET_SINK_SQL = "SELECT * FROM units"
+
+
+# Building blocks of the analyses, each run alone over the extracts.
+
+def project(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.project(_tables(spark, root).units)
+
+
+def derive_column(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.derive_column(_tables(spark, root).persons)
+
+
+def rename_column(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.rename_column(_tables(spark, root).persons)
+
+
+def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_equal(_tables(spark, root).units)
+
+
+def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_equal(_tables(spark, root).persons)
+
+
+def filter_string_above(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_string_above(_tables(spark, root).units)
+
+
+def filter_in(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_in(_tables(spark, root).persons)
+
+
+def filter_not_in(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_in(_tables(spark, root).units)
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_null(_tables(spark, root).units)
+
+
+def filter_non_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_non_numeric(_tables(spark, root).units)
+
+
+def filter_boolean(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_boolean(_tables(spark, root).units)
+
+
+def string_contains(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.string_contains(_tables(spark, root).units)
+
+
+def add_columns(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.add_columns(_tables(spark, root).units)
+
+
+def inner_join(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return building_blocks.inner_join(t.units, t.persons)
+
+
+def three_way_join(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return building_blocks.three_way_join(t.units, t.persons, t.charges)
+
+
+def top_n_membership(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.top_n_membership(_tables(spark, root).units)
+
+
+def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_sum(_tables(spark, root).units)
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return building_blocks.row_count({name: t.table(name) for name in CRASH_TABLES})
+
+
+def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.persons_dedup(_tables(spark, root).persons)
+
+
+def distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.distinct_values(_tables(spark, root).units)
+
+
+def sort_desc(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.sort_desc(_tables(spark, root).units)
+
+
+def except_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.except_distinct(_tables(spark, root).units)

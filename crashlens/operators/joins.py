@@ -33,24 +33,27 @@ def fanout_count(
     sides: Sequence[tuple[DataFrame, Sequence[str]]],
     on: Sequence[str],
     name: str,
+    keep_on: bool = False,
 ) -> DataFrame:
     """Count rows of the inner join of ``sides`` on ``on`` per all sides' output keys.
 
     ``sides`` lists ``(frame, keys)``; the result has one row per combination of keys
-    that occurs in the join, with ``name`` the number of joined rows (bigint).
-    Filters must be applied to each side beforehand.
+    that occurs in the join, with ``name`` the number of joined rows (bigint).  With
+    ``keep_on`` the join key is an output key too.  Filters must be applied to each
+    side beforehand.
     """
     on = list(on)
     counted = [
         (df.groupBy(*on, *keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n") for df, keys in sides
     ]
-    return fanout_sum(counted, on, name)
+    return fanout_sum(counted, on, name, keep_on)
 
 
 def fanout_sum(
     sides: Sequence[tuple[DataFrame, Sequence[str], str]],
     on: Sequence[str],
     name: str,
+    keep_on: bool = False,
 ) -> DataFrame:
     """Like :func:`fanout_count` for sides already counted per ``on`` and keys.
 
@@ -64,7 +67,7 @@ def fanout_sum(
     ]
     joined = reduce(lambda a, b: a.join(b, on, "inner"), renamed)
     product: Column = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(sides))])
-    all_keys = [k for _, keys, _ in sides for k in keys]
+    all_keys = (on if keep_on else []) + [k for _, keys, _ in sides for k in keys]
     return joined.groupBy(*all_keys).agg(F.sum(product).alias(name))
 
 
