@@ -16,8 +16,9 @@ totals per output key incrementally in ``foreachBatch``:
 Rows of any extract may arrive in any order and late rows still meet their partners.
 Every file written for micro-batch ``N`` is overwritten when ``N`` is replayed after a
 failure, and state reads only take micro-batches before ``N``, so each input row is
-counted exactly once across stops and restarts.  Each micro-batch reads the stored
-per-crash state of the crashes it touches; the state is compacted per crash and key.
+counted exactly once across stops and restarts.  A micro-batch reads back only the
+stored state of the hash buckets its crashes fall in, from the latest compacted
+snapshot and the deltas after it.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions.predicates import alcohol_factor, has_valid_licence, is_non_numeric
 from crashlens.operators.joins import fanout_sum, semi_join_small
 from crashlens.operators.topk import top_k
 from crashlens.plans.analyses import TOP_COLOURS, TOP_STATES
+from crashlens.sources.tables import table_schema
 from crashlens.streaming.common import read_stream, trigger_options
 
 
@@ -47,17 +50,40 @@ class Side:
     keys: tuple[str, ...] = ()
 
 
+# Hash buckets of the per-crash state, and micro-batches between compactions.
+STATE_BUCKETS = 64
+COMPACT_EVERY = 16
+
+
 class IncrementalFanout:
-    """Exact running totals of the fan-out join of several streams, per output key."""
+    """Exact running totals of the fan-out join of several streams, per output key.
 
-    def __init__(self, state_root: str, sides: Sequence[Side], name: str, on: Sequence[str] = ("CRASH_ID",)):
+    Per-crash state is stored per side as micro-batch deltas, partitioned by a hash
+    bucket of the crash number, and folded every ``compact_every`` micro-batches into a
+    base snapshot.  A micro-batch reads only the base and later deltas of the buckets
+    its crashes fall in (partition pruning), never the whole history.
+    """
+
+    def __init__(
+        self,
+        state_root: str,
+        sides: Sequence[Side],
+        name: str,
+        on: Sequence[str] = ("CRASH_ID",),
+        buckets: int = STATE_BUCKETS,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        if buckets < 1 or compact_every < 1:
+            raise ValueError("buckets and compact_every must be positive")
         self.root = state_root.rstrip("/")
         self.sides = list(sides)
         self.name = name
         self.on = list(on)
         self.all_keys = [k for s in self.sides for k in s.keys]
+        self.buckets = buckets
+        self.compact_every = compact_every
 
-    def _state(self, i: int) -> str:
+    def _side_dir(self, i: int) -> str:
         return f"{self.root}/state/side={i}"
 
     def _key_counts(self, i: int) -> str:
@@ -66,6 +92,57 @@ class IncrementalFanout:
     def _changes(self) -> str:
         return f"{self.root}/changes"
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.on]), F.lit(self.buckets)).cast("int")
+
+    def _state_schema(self, i: int, with_batch: bool) -> T.StructType:
+        side = self.sides[i]
+        types = {f.name: f.dataType for f in table_schema(side.table).fields}
+        fields = [T.StructField(c, types[c]) for c in [*self.on, *side.keys]]
+        fields.append(T.StructField("n", T.LongType()))
+        if with_batch:
+            fields.append(T.StructField("batch_id", T.IntegerType()))
+        fields.append(T.StructField("bucket", T.IntegerType()))
+        return T.StructType(fields)
+
+    def _read(self, spark: SparkSession, i: int, path: str, with_batch: bool) -> DataFrame:
+        return spark.read.schema(self._state_schema(i, with_batch)).parquet(path)
+
+    def _last_compaction(self, batch_id: int) -> int:
+        """The latest micro-batch before ``batch_id`` whose state was compacted, or -1."""
+        return (batch_id // self.compact_every) * self.compact_every - 1
+
+    def _state_before(self, spark: SparkSession, i: int, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Stored per-crash counts of side ``i`` from micro-batches before ``batch_id``."""
+        keys = [*self.on, *self.sides[i].keys]
+        upto = self._last_compaction(batch_id)
+        deltas = (
+            self._read(spark, i, f"{self._side_dir(i)}/delta", True)
+            .where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id) & F.col("bucket").isin(*buckets))
+            .drop("batch_id")
+        )
+        if upto >= 0:
+            base = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}", False)
+            deltas = base.where(F.col("bucket").isin(*buckets)).unionByName(deltas)
+        return deltas.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
+
+    def _compact(self, spark: SparkSession, i: int, batch_id: int) -> None:
+        """Fold the deltas since the last compaction into a new base snapshot."""
+        keys = [*self.on, *self.sides[i].keys]
+        upto = batch_id - self.compact_every
+        parts = (
+            self._read(spark, i, f"{self._side_dir(i)}/delta", True)
+            .where((F.col("batch_id") > upto) & (F.col("batch_id") <= batch_id))
+            .drop("batch_id")
+        )
+        if upto >= 0:
+            parts = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}", False).unionByName(parts)
+        (
+            parts.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
+            .write.mode("overwrite").partitionBy("bucket")
+            .parquet(f"{self._side_dir(i)}/base/upto={batch_id}")
+        )
+
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """All sides as one tagged stream: ``_side``, the join key and every output key."""
         parts = []
@@ -86,33 +163,33 @@ class IncrementalFanout:
             deltas = []
             for i, side in enumerate(self.sides):
                 keys = [*self.on, *side.keys]
-                path = f"{self._state(i)}/batch_id={batch_id}"
+                path = f"{self._side_dir(i)}/delta/batch_id={batch_id}"
                 (
                     batch.where(F.col("_side") == i)
                     .groupBy(*keys)
                     .agg(F.count(F.lit(1)).alias("n"))
+                    .withColumn("bucket", self._bucket())
                     .write.mode("overwrite")
+                    .partitionBy("bucket")
                     .parquet(path)
                 )
-                deltas.append(spark.read.parquet(path))
+                deltas.append(self._read(spark, i, path, False))
                 if side.keys:
                     (
                         deltas[i].groupBy(*side.keys).agg(F.sum("n").alias("n"))
                         .write.mode("overwrite")
                         .parquet(f"{self._key_counts(i)}/batch_id={batch_id}")
                     )
-            touched = reduce(DataFrame.unionByName, [d.select(*self.on) for d in deltas]).distinct()
+            touched = reduce(DataFrame.unionByName, [d.select(*self.on, "bucket") for d in deltas]).distinct()
+            # At most `buckets` small integers, used for partition pruning of the state.
+            buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
             before, after = [], []
             for i, side in enumerate(self.sides):
                 keys = [*self.on, *side.keys]
-                old = (
-                    spark.read.parquet(self._state(i))
-                    .where(F.col("batch_id") < batch_id)
-                    .join(touched, self.on, "left_semi")
-                    .groupBy(*keys)
-                    .agg(F.sum("n").alias("n"))
-                )
-                new = old.unionByName(deltas[i]).groupBy(*keys).agg(F.sum("n").alias("n"))
+                old = self._state_before(spark, i, batch_id, buckets).join(
+                    touched.select(*self.on), self.on, "left_semi"
+                ).drop("bucket")
+                new = old.unionByName(deltas[i].drop("bucket")).groupBy(*keys).agg(F.sum("n").alias("n"))
                 before.append((old, side.keys, "n"))
                 after.append((new, side.keys, "n"))
             gained = fanout_sum(after, self.on, "change")
@@ -124,6 +201,9 @@ class IncrementalFanout:
                 .where(F.col("change") != 0)
             )
             change.write.mode("overwrite").parquet(f"{self._changes()}/batch_id={batch_id}")
+            if (batch_id + 1) % self.compact_every == 0:
+                for i in range(len(self.sides)):
+                    self._compact(spark, i, batch_id)
         finally:
             batch.unpersist()
 
@@ -158,7 +238,7 @@ class IncrementalFanout:
         return spark.read.parquet(self._key_counts(side)).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def alcohol_zip_fanout(state_root: str, units_source: str, persons_source: str) -> IncrementalFanout:
+def alcohol_zip_fanout(state_root: str, units_source: str, persons_source: str, **options) -> IncrementalFanout:
     """Pairs of alcohol-related units and persons with a driver ZIP, per ZIP."""
     return IncrementalFanout(
         state_root,
@@ -167,6 +247,7 @@ def alcohol_zip_fanout(state_root: str, units_source: str, persons_source: str)
             Side("persons", persons_source, F.col("DRVR_ZIP").isNotNull(), ("DRVR_ZIP",)),
         ],
         name="crash_count",
+        **options,
     )
 
 
@@ -176,7 +257,7 @@ def alcohol_crash_zips_result(spark: SparkSession, fan: IncrementalFanout, k: in
 
 
 def speeding_fanout(
-    state_root: str, units_source: str, persons_source: str, charges_source: str
+    state_root: str, units_source: str, persons_source: str, charges_source: str, **options
 ) -> IncrementalFanout:
     """Speeding triples per make, colour and plate state; units kept whole for the lists."""
     return IncrementalFanout(
@@ -187,6 +268,7 @@ def speeding_fanout(
             Side("units", units_source, None, ("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")),
         ],
         name="num_of_speeding_offenses",
+        **options,
     )
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs end equal to the batch analyses, across micro-batches and restarts."""
 
+import os
 import tempfile
 
 import pytest
@@ -87,10 +88,11 @@ def test_alcohol_zips_equal_batch(spark, tables):
     fans = []
 
     def start(w):
-        fans.append(alcohol_zip_fanout(f"{w}/out", f"{w}/source/units", f"{w}/source/persons"))
+        fans.append(alcohol_zip_fanout(f"{w}/out", f"{w}/source/units", f"{w}/source/persons", buckets=4, compact_every=2))
         return fans[-1].start(spark, f"{w}/ck", max_files_per_trigger=1)
 
-    _run_in_rounds(tables, ["units", "persons"], start)
+    work = _run_in_rounds(tables, ["units", "persons"], start)
+    assert os.path.isdir(f"{work}/out/state/side=1/base")
     got = alcohol_crash_zips_result(spark, fans[-1])
     assert [tuple(r) for r in got.collect()] == [
         tuple(r) for r in analyses.alcohol_crash_zips(tables.units, tables.persons).collect()
@@ -101,8 +103,9 @@ def test_speeding_makes_equal_batch(spark, tables):
     fans = []
 
     def start(w):
-        fans.append(speeding_fanout(f"{w}/out", f"{w}/source/units", f"{w}/source/persons", f"{w}/source/charges"))
-        return fans[-1].start(spark, f"{w}/ck")
+        fans.append(speeding_fanout(f"{w}/out", f"{w}/source/units", f"{w}/source/persons", f"{w}/source/charges",
+                                    compact_every=1))
+        return fans[-1].start(spark, f"{w}/ck", max_files_per_trigger=2)
 
     _run_in_rounds(tables, ["units", "persons", "charges"], start)
     got = speeding_makes_result(spark, fans[-1])
