@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approx, building_blocks, profiles, quality, report, worded
+from crashlens.plans import analyses, approx, building_blocks, profiles, quality, report, safety, worded
 from crashlens.sources.sink import fresh_dir, store_and_reload
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
@@ -364,3 +364,19 @@ def sort_desc(spark: SparkSession, root: str) -> DataFrame:
 
 def except_distinct(spark: SparkSession, root: str) -> DataFrame:
     return building_blocks.except_distinct(_tables(spark, root).units)
+
+
+# Road-safety breakdowns.
+
+def motorcycle_helmet_fatalities(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return safety.motorcycle_helmet_fatalities(t.units, t.persons)
+
+
+def hit_and_run_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return safety.hit_and_run_by_plate_state(t.units, t.persons)
+
+
+def alcohol_result_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    return safety.alcohol_result_by_severity(_tables(spark, root).persons)

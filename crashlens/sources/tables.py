@@ -100,6 +100,20 @@ CSV_READ_OPTIONS = {
 }
 
 
+def csv_scan(
+    spark: SparkSession, path: str, infer_schema: bool = False, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read any headered CSV, columns named by the header.
+
+    By default every field is text; ``infer_schema`` adds Spark's inference pass, which
+    reads the data twice and may turn codes such as ZIPs with leading zeros into numbers.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", str(infer_schema).lower())
+    if options:
+        reader = reader.options(**options)
+    return reader.csv(path)
+
+
 def read_crash_csv(
     spark: SparkSession, path: str, table: str, options: dict[str, str] | None = None
 ) -> DataFrame:
@@ -108,10 +122,7 @@ def read_crash_csv(
     Integer columns are cast by name, malformed values becoming NULL; every other column
     stays text exactly as written.  A missing required column fails with its name.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if options:
-        reader = reader.options(**options)
-    return type_columns(reader.csv(path), table)
+    return type_columns(csv_scan(spark, path, options=options), table)
 
 
 def read_crash_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from crashlens import jobs
-from crashlens.plans import profiles, quality, worded
+from crashlens.plans import profiles, quality, safety, worded
 
 CASES = [
     ("fatal_no_airbag_makes_by_crash", worded.FATAL_NO_AIRBAG_MAKES_BY_CRASH_SQL),
@@ -51,3 +51,17 @@ def test_matches_sql(spark, scale, name, sql):
     root = data_dir(scale)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(df, root, sql)
+
+
+SAFETY = [
+    ("motorcycle_helmet_fatalities", safety.MOTORCYCLE_HELMET_FATALITIES_SQL),
+    ("hit_and_run_by_plate_state", safety.HIT_AND_RUN_BY_PLATE_STATE_SQL),
+    ("alcohol_result_by_severity", safety.ALCOHOL_RESULT_BY_SEVERITY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SAFETY, ids=[c[0] for c in SAFETY])
+def test_safety_matches_sql(spark, scale, name, sql):
+    root = data_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, root), root, sql)

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from conftest import data_dir
 from crashlens.plans.quality import load_profile
 from crashlens.sources.sink import store_and_reload, write_parquet
-from crashlens.sources.tables import CrashTables, read_crash_csv, table_schema
+from crashlens.sources.tables import CrashTables, csv_scan, read_crash_csv, table_schema
 
 
 def _write(path, text):
@@ -73,3 +73,26 @@ def test_sink_refuses_existing_folder_unless_overwrite(spark):
     assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(3, "c")]
     with pytest.raises(ValueError):
         write_parquet(first, target, "append")
+
+
+def test_csv_scan_can_infer_types(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "t.csv")
+    _write(path, "CRASH_ID,DRVR_ZIP\n1,07030\n2,75001\n")
+    assert dict(csv_scan(spark, path).dtypes) == {"CRASH_ID": "string", "DRVR_ZIP": "string"}
+    inferred = csv_scan(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes)["CRASH_ID"] == "int"
+    assert sorted(r.DRVR_ZIP for r in inferred.collect()) == [7030, 75001]
+
+
+def test_report_over_csv_extracts_equals_parquet(spark):
+    from crashlens.plans import report
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    parquet = CrashTables(spark, data_dir("odd"))
+    for t in ("units", "persons", "charges", "damages"):
+        parquet.table(t).write.options(header="true", escape='"', nullValue="", ignoreLeadingWhiteSpace="false",
+                                       ignoreTrailingWhiteSpace="false").csv(os.path.join(folder, f"{t}.csv"))
+    from_csv = report.crash_report(CrashTables(spark, folder, fmt="csv"), tempfile.mkdtemp(prefix="rep-"))
+    from_parquet = report.crash_report(parquet, tempfile.mkdtemp(prefix="rep-"))
+    assert sorted(tuple(r) for r in from_csv.collect()) == sorted(tuple(r) for r in from_parquet.collect())
