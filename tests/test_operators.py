@@ -83,6 +83,7 @@ def test_lenient_int_reads_whole_numbers_only(spark):
 
 
 def test_normalize_text_folds_case_and_white_space(spark):
+    # Made-up charge texts with tabs, doubled blanks and an accented letter.
     values = ["  speeding\t 74 in a 55 ", "SPEEDING 74 IN A 55", "conducción  ebrio", "   "]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.n for r in df.select(normalize_text("v").alias("n")).collect()]

@@ -17,7 +17,7 @@ from crashlens.streaming.incremental import (
     speeding_makes_result,
 )
 
-ROUNDS = 3
+DELIVERIES = 3
 
 
 def _rows(df):
@@ -29,20 +29,20 @@ def tables(spark):
     return CrashTables(spark, data_dir("odd"))
 
 
-def _run_in_rounds(tables, names, start):
-    """Deliver each extract in three random parts; run to completion after each, restarting."""
+def _run_in_deliveries(tables, names, start):
+    """Deliver each extract in three random parts; run to completion after each delivery, restarting."""
     work = tempfile.mkdtemp(prefix="stream-")
-    splits = {n: tables.table(n).randomSplit([1.0] * ROUNDS, seed=5 + i) for i, n in enumerate(names)}
-    for r in range(ROUNDS):
+    splits = {n: tables.table(n).randomSplit([1.0] * DELIVERIES, seed=5 + i) for i, n in enumerate(names)}
+    for d in range(DELIVERIES):
         for n in names:
-            # Two files per extract and round, read one file per micro-batch.
-            splits[n][r].repartition(2).write.mode("append").parquet(f"{work}/source/{n}")
+            # Two files per extract and delivery, read one file per micro-batch.
+            splits[n][d].repartition(2).write.mode("append").parquet(f"{work}/source/{n}")
         wait(start(work))
     return work
 
 
 def test_units_ingest_equals_units(spark, tables):
-    work = _run_in_rounds(
+    work = _run_in_deliveries(
         tables, ["units"],
         lambda w: ingest.start_units_ingest(spark, f"{w}/source/units", f"{w}/out", f"{w}/ck", max_files_per_trigger=1),
     )
@@ -52,7 +52,7 @@ def test_units_ingest_equals_units(spark, tables):
 
 
 def test_casualties_by_make_equal_batch_totals(spark, tables):
-    work = _run_in_rounds(
+    work = _run_in_deliveries(
         tables, ["units"],
         lambda w: aggregates.start_casualties_by_make(
             spark, f"{w}/source/units", f"{w}/out", f"{w}/ck", max_files_per_trigger=1
@@ -63,7 +63,7 @@ def test_casualties_by_make_equal_batch_totals(spark, tables):
 
 
 def test_male_fatality_crashes_equal_batch(spark, tables):
-    work = _run_in_rounds(
+    work = _run_in_deliveries(
         tables, ["persons"],
         lambda w: aggregates.start_male_fatality_crashes(
             spark, f"{w}/source/persons", f"{w}/out", f"{w}/ck", max_files_per_trigger=1
@@ -74,7 +74,7 @@ def test_male_fatality_crashes_equal_batch(spark, tables):
 
 
 def test_hit_and_run_pairs_equal_batch(spark, tables):
-    work = _run_in_rounds(
+    work = _run_in_deliveries(
         tables, ["units", "persons"],
         lambda w: pairs.start_hit_and_run_pairs(
             spark, f"{w}/source/units", f"{w}/source/persons", f"{w}/out", f"{w}/ck", salts=3
@@ -91,7 +91,7 @@ def test_alcohol_zips_equal_batch(spark, tables):
         fans.append(alcohol_zip_fanout(f"{w}/out", f"{w}/source/units", f"{w}/source/persons", buckets=4, compact_every=2))
         return fans[-1].start(spark, f"{w}/ck", max_files_per_trigger=1)
 
-    work = _run_in_rounds(tables, ["units", "persons"], start)
+    work = _run_in_deliveries(tables, ["units", "persons"], start)
     assert os.path.isdir(f"{work}/out/state/side=1/base")
     got = alcohol_crash_zips_result(spark, fans[-1])
     assert [tuple(r) for r in got.collect()] == [
@@ -107,7 +107,7 @@ def test_speeding_makes_equal_batch(spark, tables):
                                     compact_every=1))
         return fans[-1].start(spark, f"{w}/ck", max_files_per_trigger=2)
 
-    _run_in_rounds(tables, ["units", "persons", "charges"], start)
+    _run_in_deliveries(tables, ["units", "persons", "charges"], start)
     got = speeding_makes_result(spark, fans[-1])
     want = analyses.speeding_makes(tables.units, tables.persons, tables.charges)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
