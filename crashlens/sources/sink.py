@@ -76,3 +76,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared working folder."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty if it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(status.getPath().getName()) for status in fs.listStatus(p)]

@@ -6,7 +6,7 @@
   it), then counted per crash; a crash is emitted as soon as its third killed male
   arrives, including late rows for earlier crashes.
 
-Both emit changed rows per micro-batch into a changelog (see :mod:`common`).
+Both emit changed rows per micro-batch into a compacting changelog (see :mod:`common`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.analyses import MALE_DEATHS_ABOVE
-from crashlens.streaming.common import changelog_writer, latest_rows, read_stream, trigger_options
+from crashlens.streaming.common import CHANGELOG_COMPACT_EVERY, Changelog, read_stream, trigger_options
 
 
 def casualty_totals_by_make(units: DataFrame) -> DataFrame:
@@ -28,6 +28,10 @@ def casualty_totals_by_make(units: DataFrame) -> DataFrame:
     )
 
 
+def casualties_changelog(target: str, compact_every: int = CHANGELOG_COMPACT_EVERY) -> Changelog:
+    return Changelog(target, ["VEH_MAKE_ID"], ["unit_rows", "casualties"], "latest", compact_every)
+
+
 def start_casualties_by_make(
     spark: SparkSession,
     source: str,
@@ -36,12 +40,13 @@ def start_casualties_by_make(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = CHANGELOG_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep running unit and casualty totals per make over the units stream."""
     totals = casualty_totals_by_make(read_stream(spark, source, "units", max_files_per_trigger))
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(target))
+        .foreachBatch(casualties_changelog(target, compact_every).write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()
@@ -49,7 +54,7 @@ def start_casualties_by_make(
 
 
 def casualties_by_make_result(spark: SparkSession, target: str) -> DataFrame:
-    return latest_rows(spark, target, ["VEH_MAKE_ID"]).select("VEH_MAKE_ID", "unit_rows", "casualties")
+    return casualties_changelog(target).read(spark)
 
 
 def male_fatality_counts(persons: DataFrame) -> DataFrame:
@@ -64,6 +69,10 @@ def male_fatality_counts(persons: DataFrame) -> DataFrame:
     )
 
 
+def male_fatality_changelog(target: str, compact_every: int = CHANGELOG_COMPACT_EVERY) -> Changelog:
+    return Changelog(target, ["CRASH_ID"], ["count_accident_male_deaths_over_two"], "latest", compact_every)
+
+
 def start_male_fatality_crashes(
     spark: SparkSession,
     source: str,
@@ -72,12 +81,13 @@ def start_male_fatality_crashes(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = CHANGELOG_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the crashes with more than two killed males over the persons stream."""
     counts = male_fatality_counts(read_stream(spark, source, "persons", max_files_per_trigger))
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(target))
+        .foreachBatch(male_fatality_changelog(target, compact_every).write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()
@@ -85,4 +95,4 @@ def start_male_fatality_crashes(
 
 
 def male_fatality_crashes_result(spark: SparkSession, target: str) -> DataFrame:
-    return latest_rows(spark, target, ["CRASH_ID"]).select("CRASH_ID", "count_accident_male_deaths_over_two")
+    return male_fatality_changelog(target).read(spark)

@@ -4,20 +4,20 @@ Extracts arrive as Parquet files in a folder per extract; each job reads them wi
 extract's fixed schema and keeps its progress and state in a checkpoint folder, so a
 stopped job restarts where it stopped.
 
-Aggregating jobs emit only the rows that changed in each micro-batch.  The changelog
-sink writes those rows of micro-batch ``N`` to ``<target>/batch_id=N`` with overwrite,
-so a micro-batch replayed after a failure replaces its own output instead of adding
-to it; the current result is the latest row per key.
+Aggregating jobs emit only the rows that changed in each micro-batch into a
+:class:`Changelog`, which a replayed micro-batch overwrites instead of adding to, and
+which folds itself into snapshots so reading the current result stays cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.sources.sink import list_names, path_exists
 from crashlens.sources.tables import table_schema
 
 
@@ -38,21 +38,84 @@ def trigger_options(available_now: bool, interval: str | None) -> dict:
     return {"processingTime": interval or "30 seconds"}
 
 
-def changelog_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch's changed rows idempotently."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    return write
-
-
-def latest_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """Current result of a changelog: for each key the row of its latest micro-batch."""
-    log = spark.read.parquet(target)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+# Micro-batches between two compactions of a changelog.
+CHANGELOG_COMPACT_EVERY = 32
+
+
+class Changelog:
+    """Changed rows per micro-batch, folded into a snapshot every few micro-batches.
+
+    Micro-batch ``N`` is stored in ``<root>/batches/batch_id=N`` with overwrite, so a
+    replay after a failure replaces its own output.  After micro-batch ``N`` with
+    ``(N + 1) % compact_every == 0`` the snapshot ``<root>/snapshots/upto=N`` folds the
+    previous snapshot and the micro-batches since, so readers never scan the whole
+    history.  ``how`` is 'latest' (each key keeps its row from the latest micro-batch)
+    or 'sum' (values are added up per key).  Read after the query has stopped or between
+    triggers.
+    """
+
+    def __init__(
+        self,
+        root: str,
+        keys: Sequence[str],
+        values: Sequence[str],
+        how: str = "latest",
+        compact_every: int = CHANGELOG_COMPACT_EVERY,
+    ):
+        if how not in ("latest", "sum"):
+            raise ValueError("how must be 'latest' or 'sum'")
+        if compact_every < 1:
+            raise ValueError("compact_every must be positive")
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.values = list(values)
+        self.how = how
+        self.compact_every = compact_every
+
+    def _batches(self) -> str:
+        return f"{self.root}/batches"
+
+    def _snapshot(self, upto: int) -> str:
+        return f"{self.root}/snapshots/upto={upto}"
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Combine rows carrying a ``batch_id`` into one row per key."""
+        if self.how == "sum":
+            return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+
+    def _since(self, spark: SparkSession, upto: int, until: int | None = None) -> DataFrame:
+        """Snapshot ``upto`` (if any) and the micro-batches after it, with ``batch_id``."""
+        rows = spark.read.parquet(self._batches()).where(F.col("batch_id") > upto)
+        if until is not None:
+            rows = rows.where(F.col("batch_id") <= until)
+        rows = rows.select(*self.keys, *self.values, "batch_id")
+        if upto >= 0:
+            snap = spark.read.parquet(self._snapshot(upto)).select(
+                *self.keys, *self.values, F.lit(upto).alias("batch_id")
+            )
+            rows = snap.unionByName(rows)
+        return rows
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body: store the changed rows, compacting on schedule."""
+        batch.write.mode("overwrite").parquet(f"{self._batches()}/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            previous = batch_id - self.compact_every
+            folded = self._fold(self._since(spark, previous, batch_id))
+            folded.write.mode("overwrite").parquet(self._snapshot(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current result: one row per key."""
+        snapshots = sorted(
+            (int(n.split("=", 1)[1]) for n in list_names(spark, f"{self.root}/snapshots") if n.startswith("upto=")),
+            reverse=True,
+        )
+        # A snapshot counts only once Spark has committed it completely.
+        upto = next((u for u in snapshots if path_exists(spark, f"{self._snapshot(u)}/_SUCCESS")), -1)
+        return self._fold(self._since(spark, upto))
 
 
 def wait(query: StreamingQuery) -> StreamingQuery:

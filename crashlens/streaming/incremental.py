@@ -37,7 +37,7 @@ from crashlens.operators.joins import fanout_sum, semi_join_small
 from crashlens.operators.topk import top_k
 from crashlens.plans.analyses import TOP_COLOURS, TOP_STATES
 from crashlens.sources.tables import table_schema
-from crashlens.streaming.common import read_stream, trigger_options
+from crashlens.streaming.common import Changelog, read_stream, trigger_options
 
 
 @dataclass(frozen=True)
@@ -86,11 +86,11 @@ class IncrementalFanout:
     def _side_dir(self, i: int) -> str:
         return f"{self.root}/state/side={i}"
 
-    def _key_counts(self, i: int) -> str:
-        return f"{self.root}/keys/side={i}"
+    def _key_counts(self, i: int) -> Changelog:
+        return Changelog(f"{self.root}/keys/side={i}", list(self.sides[i].keys), ["n"], "sum", self.compact_every)
 
-    def _changes(self) -> str:
-        return f"{self.root}/changes"
+    def _changes(self) -> Changelog:
+        return Changelog(f"{self.root}/changes", self.all_keys, ["change"], "sum", self.compact_every)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.on]), F.lit(self.buckets)).cast("int")
@@ -175,11 +175,7 @@ class IncrementalFanout:
                 )
                 deltas.append(self._read(spark, i, path, False))
                 if side.keys:
-                    (
-                        deltas[i].groupBy(*side.keys).agg(F.sum("n").alias("n"))
-                        .write.mode("overwrite")
-                        .parquet(f"{self._key_counts(i)}/batch_id={batch_id}")
-                    )
+                    self._key_counts(i).write(deltas[i].groupBy(*side.keys).agg(F.sum("n").alias("n")), batch_id)
             touched = reduce(DataFrame.unionByName, [d.select(*self.on, "bucket") for d in deltas]).distinct()
             # At most `buckets` small integers, used for partition pruning of the state.
             buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
@@ -200,7 +196,7 @@ class IncrementalFanout:
                 .agg(F.sum("change").alias("change"))
                 .where(F.col("change") != 0)
             )
-            change.write.mode("overwrite").parquet(f"{self._changes()}/batch_id={batch_id}")
+            self._changes().write(change, batch_id)
             if (batch_id + 1) % self.compact_every == 0:
                 for i in range(len(self.sides)):
                     self._compact(spark, i, batch_id)
@@ -225,17 +221,12 @@ class IncrementalFanout:
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Joined rows per output key over everything processed so far."""
-        return (
-            spark.read.parquet(self._changes())
-            .groupBy(*self.all_keys)
-            .agg(F.sum("change").alias(self.name))
-            .where(F.col(self.name) > 0)
-        )
+        totals = self._changes().read(spark).withColumnRenamed("change", self.name)
+        return totals.where(F.col(self.name) > 0)
 
     def key_counts(self, spark: SparkSession, side: int) -> DataFrame:
         """Rows of one side per its output keys over everything processed so far."""
-        keys = list(self.sides[side].keys)
-        return spark.read.parquet(self._key_counts(side)).groupBy(*keys).agg(F.sum("n").alias("n"))
+        return self._key_counts(side).read(spark)
 
 
 def alcohol_zip_fanout(state_root: str, units_source: str, persons_source: str, **options) -> IncrementalFanout:

@@ -9,7 +9,7 @@ from conftest import data_dir
 from crashlens.plans import analyses
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import aggregates, ingest, pairs
-from crashlens.streaming.common import wait
+from crashlens.streaming.common import Changelog, wait
 from crashlens.streaming.incremental import (
     alcohol_crash_zips_result,
     alcohol_zip_fanout,
@@ -55,7 +55,7 @@ def test_casualties_by_make_equal_batch_totals(spark, tables):
     work = _run_in_deliveries(
         tables, ["units"],
         lambda w: aggregates.start_casualties_by_make(
-            spark, f"{w}/source/units", f"{w}/out", f"{w}/ck", max_files_per_trigger=1
+            spark, f"{w}/source/units", f"{w}/out", f"{w}/ck", max_files_per_trigger=1, compact_every=2
         ),
     )
     got = aggregates.casualties_by_make_result(spark, f"{work}/out")
@@ -66,7 +66,7 @@ def test_male_fatality_crashes_equal_batch(spark, tables):
     work = _run_in_deliveries(
         tables, ["persons"],
         lambda w: aggregates.start_male_fatality_crashes(
-            spark, f"{w}/source/persons", f"{w}/out", f"{w}/ck", max_files_per_trigger=1
+            spark, f"{w}/source/persons", f"{w}/out", f"{w}/ck", max_files_per_trigger=1, compact_every=2
         ),
     )
     got = aggregates.male_fatality_crashes_result(spark, f"{work}/out")
@@ -111,3 +111,28 @@ def test_speeding_makes_equal_batch(spark, tables):
     got = speeding_makes_result(spark, fans[-1])
     want = analyses.speeding_makes(tables.units, tables.persons, tables.charges)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_changelog_folds_snapshots_and_replays(spark):
+    root = tempfile.mkdtemp(prefix="changelog-")
+    latest = Changelog(f"{root}/latest", ["k"], ["v"], "latest", compact_every=2)
+    summed = Changelog(f"{root}/sum", ["k"], ["v"], "sum", compact_every=2)
+    # Made-up micro-batches of changed rows; batch 3 is written twice, as a replay would.
+    batches = [
+        [("a", 1), (None, 5)],
+        [("b", 2)],
+        [("a", 3)],
+        [("c", 9)],
+        [("c", 4), ("b", 7)],
+    ]
+    for batch_id, rows in [(0, batches[0]), (1, batches[1]), (2, batches[2]), (3, batches[3]), (3, batches[3]),
+                           (4, batches[4])]:
+        df = spark.createDataFrame(rows, "k string, v long")
+        latest.write(df, batch_id)
+        summed.write(df, batch_id)
+    assert os.path.isdir(f"{root}/latest/snapshots/upto=3")
+    # A snapshot left half-written by a crash has no _SUCCESS marker and is ignored.
+    spark.createDataFrame([("a", 100)], "k string, v long").write.parquet(f"{root}/latest/snapshots/upto=5")
+    os.remove(f"{root}/latest/snapshots/upto=5/_SUCCESS")
+    assert _rows(latest.read(spark)) == _rows(spark.createDataFrame([("a", 3), ("b", 7), ("c", 4), (None, 5)], "k string, v long"))
+    assert _rows(summed.read(spark)) == _rows(spark.createDataFrame([("a", 4), ("b", 9), ("c", 13), (None, 5)], "k string, v long"))
