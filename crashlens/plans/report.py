@@ -14,7 +14,8 @@ rewrites any folder that has no marker, so partial output never survives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,16 +65,30 @@ def _summary(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+# Analyses submitted to Spark at the same time; each is an independent set of jobs.
+REPORT_PARALLELISM = 4
+
+
+def _run_each(names: list[str], run: Callable[[str], int], parallelism: int) -> dict[str, int]:
+    """Run ``run`` for every name, up to ``parallelism`` at once; counts by name."""
+    if parallelism <= 1 or len(names) <= 1:
+        return {n: run(n) for n in names}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(names, pool.map(run, names)))
+
+
 def crash_report(
     tables: CrashTables,
     output_root: str,
     analyses: Sequence[str] | None = None,
     mode: str = "error",
+    parallelism: int = REPORT_PARALLELISM,
 ) -> DataFrame:
     """Write each chosen analysis under ``output_root`` and return the row counts.
 
     ``mode`` is 'error' (default: an existing output folder fails the job before
-    anything is written) or 'overwrite'.
+    anything is written) or 'overwrite'.  Up to ``parallelism`` analyses run at once
+    (with the FAIR scheduler they share the cluster); rows come in the chosen order.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -85,12 +100,14 @@ def crash_report(
         if existing:
             raise FileExistsError(f"output already exists for: {', '.join(existing)}")
     frames = _inputs(tables, chosen)
-    rows = []
-    for name in chosen:
+
+    def run(name: str) -> int:
         path = f"{root}/{name}"
         write_parquet(analysis_result(name, frames), path, mode)
-        rows.append((name, spark.read.parquet(path).count()))
-    return _summary(spark, rows)
+        return spark.read.parquet(path).count()
+
+    counts = _run_each(chosen, run, parallelism)
+    return _summary(spark, [(n, counts[n]) for n in chosen])
 
 
 def completed_count(spark: SparkSession, root: str, name: str) -> int | None:
@@ -106,6 +123,7 @@ def crash_report_restartable(
     tables: CrashTables,
     output_root: str,
     analyses: Sequence[str] | None = None,
+    parallelism: int = REPORT_PARALLELISM,
 ) -> DataFrame:
     """Run or resume a crash report so every chosen analysis ends written exactly once.
 
@@ -118,16 +136,16 @@ def crash_report_restartable(
     done = {n: completed_count(spark, root, n) for n in chosen}
     todo = [n for n in chosen if done[n] is None]
     frames = _inputs(tables, todo) if todo else {}
-    rows = []
-    for name in chosen:
-        if done[name] is None:
-            path = f"{root}/{name}"
-            write_parquet(analysis_result(name, frames), path, "overwrite")
-            count = spark.read.parquet(path).count()
-            write_marker(spark, f"{root}/{COMPLETE_DIR}/{name}", str(count))
-            done[name] = count
-        rows.append((name, done[name]))
-    return _summary(spark, rows)
+
+    def run(name: str) -> int:
+        path = f"{root}/{name}"
+        write_parquet(analysis_result(name, frames), path, "overwrite")
+        count = spark.read.parquet(path).count()
+        write_marker(spark, f"{root}/{COMPLETE_DIR}/{name}", str(count))
+        return count
+
+    done.update(_run_each(todo, run, parallelism))
+    return _summary(spark, [(n, done[n]) for n in chosen])
 
 
 def _report_sql() -> str:
