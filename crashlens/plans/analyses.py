@@ -28,7 +28,6 @@ from crashlens.functions.predicates import (
     UNAVAILABLE_ETHNICITIES,
     above_damage_bound,
     alcohol_factor,
-    contains_any,
     has_valid_licence,
     is_non_numeric,
     no_property_damage,
