@@ -65,9 +65,10 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress put their files under it, so that
-    they survive the loss of any executor.  The session must set it.
+    they survive the loss of any executor.  The session must set it, or the context's
+    checkpoint folder must have been set with ``SparkContext.setCheckpointDir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
