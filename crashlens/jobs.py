@@ -380,3 +380,8 @@ def hit_and_run_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
 
 def alcohol_result_by_severity(spark: SparkSession, root: str) -> DataFrame:
     return safety.alcohol_result_by_severity(_tables(spark, root).persons)
+
+
+def endorsements_in_fatal_crashes(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return safety.endorsements_in_fatal_crashes(t.endorsements, t.persons)

@@ -1,5 +1,6 @@
 """Road-safety breakdowns: helmets in motorcycle deaths, hit-and-run by plate state,
-and alcohol test results of drivers by injury severity.
+alcohol test results of drivers by injury severity, and licence endorsements in fatal
+crashes.
 
 Each is a grouped count over the extracts; matches of persons to their own unit and
 of units to crashes with a licensed person are made on pre-aggregated keys, so no
@@ -79,3 +80,32 @@ SELECT PRSN_ALC_RSLT_ID, PRSN_INJRY_SEV_ID, count(*) AS drivers
 FROM persons WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE')
 GROUP BY ALL
 """
+
+
+def endorsements_in_fatal_crashes(endorsements: DataFrame, persons: DataFrame) -> DataFrame:
+    """Licence endorsement entries per type among crashes where a person was killed.
+
+    ``entries`` counts endorsements rows (repeats included), ``units`` their distinct
+    (crash, unit) pairs and ``crashes`` their distinct crashes; NULL is a type.
+    """
+    fatal = distinct_keys(persons.where(F.col("PRSN_INJRY_SEV_ID") == "KILLED"), ["CRASH_ID"])
+    per_unit = (
+        endorsements.groupBy("DRVR_LIC_ENDORS_ID", "CRASH_ID", "UNIT_NBR")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(fatal, "CRASH_ID", "left_semi")
+    )
+    per_crash = per_unit.groupBy("DRVR_LIC_ENDORS_ID", "CRASH_ID").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("u")
+    )
+    return per_crash.groupBy("DRVR_LIC_ENDORS_ID").agg(
+        F.sum("n").alias("entries"), F.sum("u").alias("units"), F.count(F.lit(1)).alias("crashes")
+    )
+
+
+ENDORSEMENTS_IN_FATAL_CRASHES_SQL = """
+SELECT DRVR_LIC_ENDORS_ID, count(*) AS entries, count(DISTINCT (CRASH_ID, UNIT_NBR)) AS units,
+       count(DISTINCT CRASH_ID) AS crashes
+FROM endorsements
+WHERE CRASH_ID IN (SELECT CRASH_ID FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED')
+GROUP BY DRVR_LIC_ENDORS_ID
+"""

@@ -57,6 +57,7 @@ SAFETY = [
     ("motorcycle_helmet_fatalities", safety.MOTORCYCLE_HELMET_FATALITIES_SQL),
     ("hit_and_run_by_plate_state", safety.HIT_AND_RUN_BY_PLATE_STATE_SQL),
     ("alcohol_result_by_severity", safety.ALCOHOL_RESULT_BY_SEVERITY_SQL),
+    ("endorsements_in_fatal_crashes", safety.ENDORSEMENTS_IN_FATAL_CRASHES_SQL),
 ]
 
 
