@@ -132,8 +132,9 @@ def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """
     hnr = units.where(F.col("VEH_HNR_FL") == "Y")
     licensed = persons.where(has_valid_licence())
+    # Counted per crash and licence type, the persons side has at most two rows per crash.
     return pair_rows(
-        hnr, licensed, ["CRASH_ID"], ["VEH_HNR_FL", "VIN"], ["DRVR_LIC_TYPE_ID"]
+        hnr, licensed, ["CRASH_ID"], ["VEH_HNR_FL", "VIN"], ["DRVR_LIC_TYPE_ID"], right_is_small=True
     ).select("CRASH_ID", "VEH_HNR_FL", "DRVR_LIC_TYPE_ID", "VIN")
 
 
