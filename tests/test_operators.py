@@ -109,3 +109,15 @@ def test_fanout_plan_has_no_cartesian_product_or_python(spark, skewed):
     plan = out.getvalue()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pair_rows_with_split_crashes_match_plain_join(spark):
+    from conftest import assert_same_rows, data_dir
+    from crashlens.plans.building_blocks import INNER_JOIN_SQL
+    from crashlens.sources.tables import CrashTables
+
+    root = data_dir("odd")
+    t = CrashTables(spark, root)
+    persons = t.persons.withColumnRenamed("UNIT_NBR", "PRSN_UNIT_NBR")
+    pairs = pair_rows(t.units, persons, ["CRASH_ID"], ["UNIT_NBR"], ["PRSN_UNIT_NBR", "PRSN_NBR"], split_rows=100)
+    assert_same_rows(pairs, root, INNER_JOIN_SQL)
