@@ -7,7 +7,8 @@ produced once, when the later of its two rows arrives, and appended to a Parquet
 table through the exactly-once file sink.
 
 A crash with many licensed persons would put all of its state in one state-store
-partition, so persons are spread over ``salts`` sub-keys by a hash of their whole row,
+partition, so persons are spread over ``salts`` sub-keys at random (seeded, so a task
+retried on the same input draws the same sub-keys; exact copies of a row spread too),
 and each hit-and-run unit (a small share of units) is copied once per sub-key.  Each
 unit copy meets only the persons of its sub-key, so every pair still appears once.
 """
@@ -21,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.functions.predicates import has_valid_licence
 from crashlens.streaming.common import read_stream, trigger_options
 
-# Sub-keys per crash in the join state.
+# Sub-keys per crash in the join state, and the seed that draws them.
 JOIN_SALTS = 8
+SALT_SEED = 7
 
 
 def hit_and_run_pairs(units: DataFrame, persons: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
@@ -35,7 +37,7 @@ def hit_and_run_pairs(units: DataFrame, persons: DataFrame, salts: int = JOIN_SA
     licensed = persons.where(has_valid_licence()).select(
         "CRASH_ID",
         "DRVR_LIC_TYPE_ID",
-        F.pmod(F.xxhash64(*[F.col(c) for c in persons.columns]), F.lit(salts)).cast("int").alias("_salt"),
+        F.floor(F.rand(SALT_SEED) * salts).cast("int").alias("_salt"),
     )
     return hnr.join(licensed, ["CRASH_ID", "_salt"], "inner").select(
         "CRASH_ID", "VEH_HNR_FL", "DRVR_LIC_TYPE_ID", "VIN"
