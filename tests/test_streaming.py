@@ -136,3 +136,30 @@ def test_changelog_folds_snapshots_and_replays(spark):
     os.remove(f"{root}/latest/snapshots/upto=5/_SUCCESS")
     assert _rows(latest.read(spark)) == _rows(spark.createDataFrame([("a", 3), ("b", 7), ("c", 4), (None, 5)], "k string, v long"))
     assert _rows(summed.read(spark)) == _rows(spark.createDataFrame([("a", 4), ("b", 9), ("c", 13), (None, 5)], "k string, v long"))
+
+
+def test_incremental_counts_survive_a_failed_micro_batch(spark, tables):
+    from crashlens.streaming.incremental import IncrementalFanout
+
+    class FailsOnce(IncrementalFanout):
+        failed = False
+
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            if batch_id == 1 and not FailsOnce.failed:
+                FailsOnce.failed = True
+                raise RuntimeError("stopped after writing micro-batch 1, before it was committed")
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    for part in tables.units.randomSplit([1.0, 1.0], seed=3):
+        part.write.mode("append").parquet(f"{work}/source/units")
+    tables.persons.write.mode("append").parquet(f"{work}/source/persons")
+    base = alcohol_zip_fanout(f"{work}/out", f"{work}/source/units", f"{work}/source/persons")
+    fan = FailsOnce(base.root, base.sides, base.name)
+    with pytest.raises(Exception):
+        wait(fan.start(spark, f"{work}/ck", max_files_per_trigger=1))
+    assert FailsOnce.failed
+    wait(fan.start(spark, f"{work}/ck", max_files_per_trigger=1))
+    got = alcohol_crash_zips_result(spark, fan)
+    want = analyses.alcohol_crash_zips(tables.units, tables.persons)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
