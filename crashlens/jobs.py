@@ -385,3 +385,11 @@ def alcohol_result_by_severity(spark: SparkSession, root: str) -> DataFrame:
 def endorsements_in_fatal_crashes(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return safety.endorsements_in_fatal_crashes(t.endorsements, t.persons)
+
+
+def pedestrian_fatalities_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return safety.pedestrian_fatalities_by_age_band(_tables(spark, root).persons)
+
+
+def hit_and_run_by_unit_type(spark: SparkSession, root: str) -> DataFrame:
+    return safety.hit_and_run_by_unit_type(_tables(spark, root).units)

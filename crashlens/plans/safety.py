@@ -1,6 +1,6 @@
-"""Road-safety breakdowns: helmets in motorcycle deaths, hit-and-run by plate state,
-alcohol test results of drivers by injury severity, and licence endorsements in fatal
-crashes.
+"""Road-safety breakdowns: helmets in motorcycle deaths, hit-and-run by plate state and
+by kind of unit, alcohol test results of drivers by injury severity, licence
+endorsements in fatal crashes, and pedestrian deaths by age.
 
 Each is a grouped count over the extracts; matches of persons to their own unit and
 of units to crashes with a licensed person are made on pre-aggregated keys, so no
@@ -109,3 +109,31 @@ FROM endorsements
 WHERE CRASH_ID IN (SELECT CRASH_ID FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED')
 GROUP BY DRVR_LIC_ENDORS_ID
 """
+
+
+def pedestrian_fatalities_by_age_band(persons: DataFrame) -> DataFrame:
+    """Killed pedestrians (person type exactly 'PEDESTRIAN') per ten-year age band (NULL a band)."""
+    killed = persons.where((F.col("PRSN_TYPE_ID") == "PEDESTRIAN") & (F.col("PRSN_INJRY_SEV_ID") == "KILLED"))
+    band = (F.floor(F.col("PRSN_AGE") / 10) * 10).cast("bigint").alias("age_band")
+    return killed.groupBy(band).agg(F.count(F.lit(1)).alias("killed"))
+
+
+PEDESTRIAN_FATALITIES_BY_AGE_BAND_SQL = """
+SELECT CAST(floor(PRSN_AGE / 10) * 10 AS BIGINT) AS age_band, count(*) AS killed
+FROM persons WHERE PRSN_TYPE_ID = 'PEDESTRIAN' AND PRSN_INJRY_SEV_ID = 'KILLED'
+GROUP BY ALL
+"""
+
+
+def hit_and_run_by_unit_type(units: DataFrame) -> DataFrame:
+    """Units rows and hit-and-run units (flag exactly 'Y') per kind of unit (NULL a kind)."""
+    return units.groupBy("UNIT_DESC_ID").agg(
+        F.count(F.lit(1)).alias("unit_rows"),
+        F.count_if(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run_units"),
+    )
+
+
+HIT_AND_RUN_BY_UNIT_TYPE_SQL = """
+SELECT UNIT_DESC_ID, count(*) AS unit_rows, count(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS hit_and_run_units
+FROM units GROUP BY UNIT_DESC_ID
+"""

@@ -58,6 +58,8 @@ SAFETY = [
     ("hit_and_run_by_plate_state", safety.HIT_AND_RUN_BY_PLATE_STATE_SQL),
     ("alcohol_result_by_severity", safety.ALCOHOL_RESULT_BY_SEVERITY_SQL),
     ("endorsements_in_fatal_crashes", safety.ENDORSEMENTS_IN_FATAL_CRASHES_SQL),
+    ("pedestrian_fatalities_by_age_band", safety.PEDESTRIAN_FATALITIES_BY_AGE_BAND_SQL),
+    ("hit_and_run_by_unit_type", safety.HIT_AND_RUN_BY_UNIT_TYPE_SQL),
 ]
 
 
