@@ -85,3 +85,15 @@ def test_plans_have_no_cartesian_product_or_python(spark, name):
     plan = out.getvalue()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_building_analyses_starts_no_job(spark, tables):
+    frames = {t: tables.table(t) for t in ("units", "persons", "charges", "damages")}
+    sc = spark.sparkContext
+    sc.setJobGroup("plans-only", "build every analysis without running it")
+    try:
+        for fn, inputs in analyses.ANALYSES.values():
+            fn(*[frames[t] for t in inputs])
+        assert list(sc.statusTracker().getJobIdsForGroup("plans-only")) == []
+    finally:
+        sc.setJobGroup("", "")
