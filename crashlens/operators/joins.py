@@ -97,11 +97,12 @@ MAX_HOT_KEYS = 10_000
 
 def hot_keys(
     left: DataFrame, right: DataFrame | None, on: Sequence[str], split_rows: int = SPLIT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    max_hot_keys: int = MAX_HOT_KEYS, weights: tuple[str | None, str | None] = (None, None),
 ) -> DataFrame:
     """Join keys holding too many rows on either side, with how to split them.
 
-    A key is hot on a side when it has more than ``split_rows`` rows there; only the
+    A key is hot on a side when it holds more than ``split_rows`` rows there (each row
+    counting as its ``weights`` column when the side is already counted); only the
     ``max_hot_keys`` largest per side are kept (a top-k, so the result is small enough
     to broadcast whatever the data size; any smaller ones left over stay to adaptive
     execution's skew handling).  Columns: the keys, ``_split_left`` (split the left
@@ -110,15 +111,16 @@ def hot_keys(
     """
     on = list(on)
 
-    def heavy(df: DataFrame, name: str) -> DataFrame:
-        counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > split_rows)
+    def heavy(df: DataFrame, weight: str | None, name: str) -> DataFrame:
+        rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+        counts = df.groupBy(*on).agg(rows.alias(name)).where(F.col(name) > split_rows)
         return counts.orderBy(F.desc(name), *[F.asc(c) for c in on]).limit(max_hot_keys)
 
-    both = heavy(left, "_ln")
+    both = heavy(left, weights[0], "_ln")
     if right is None:
         both = both.withColumn("_rn", F.lit(None).cast("bigint"))
     else:
-        both = both.join(heavy(right, "_rn"), on, "full")
+        both = both.join(heavy(right, weights[1], "_rn"), on, "full")
     ln = F.coalesce(F.col("_ln"), F.lit(0))
     rn = F.coalesce(F.col("_rn"), F.lit(0))
     return both.select(
@@ -159,9 +161,14 @@ def pair_rows(
     left side needs examining for hot keys.
     """
     on = list(on)
-    lc = left.groupBy(*on, *left_cols).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy(*on, *right_cols).agg(F.count(F.lit(1)).alias("_nr"))
-    hot = hot_keys(lc, None if right_is_small else rc, on, split_rows)
+    # NULL keys never join; dropping them up front keeps both uses of each counted side
+    # identical, so the hot-crash detection below reuses their shuffle.
+    keyed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
+    lc = left.where(keyed).groupBy(*on, *left_cols).agg(F.count(F.lit(1)).alias("_nl"))
+    rc = right.where(keyed).groupBy(*on, *right_cols).agg(F.count(F.lit(1)).alias("_nr"))
+    # Hot crashes are measured in input rows; reading the counts from the counted sides
+    # lets the detection share their shuffle instead of scanning the inputs again.
+    hot = hot_keys(lc, None if right_is_small else rc, on, split_rows, weights=("_nl", "_nr"))
     ls = _salted(lc, hot, on, left_cols, F.col("_split_left"))
     rs = _salted(rc, hot, on, right_cols, ~F.col("_split_left"))
     joined = ls.join(rs, [*on, "_salt"], "inner").select(
