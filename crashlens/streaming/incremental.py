@@ -11,7 +11,8 @@ totals per output key incrementally in ``foreachBatch``:
 * for the crashes the micro-batch touches, the counts before it (deltas of earlier
   micro-batches) and after it are combined into per-crash products, and the total
   change per key, after minus before, is stored as the micro-batch's change;
-* the totals are the sums of all changes.
+* the totals are the sums of all changes, and the job's result (such as the top five
+  ZIPs) is computed from them and published after every micro-batch.
 
 Rows of any extract may arrive in any order and late rows still meet their partners.
 Every file written for micro-batch ``N`` is overwritten when ``N`` is replayed after a
@@ -23,7 +24,7 @@ snapshot and the deltas after it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,6 +37,7 @@ from crashlens.functions.predicates import alcohol_factor, has_valid_licence, is
 from crashlens.operators.joins import fanout_sum, semi_join_small
 from crashlens.operators.topk import top_k
 from crashlens.plans.analyses import TOP_COLOURS, TOP_STATES
+from crashlens.sources.sink import list_names, path_exists
 from crashlens.sources.tables import table_schema
 from crashlens.streaming.common import Changelog, read_stream, trigger_options
 
@@ -72,6 +74,7 @@ class IncrementalFanout:
         on: Sequence[str] = ("CRASH_ID",),
         buckets: int = STATE_BUCKETS,
         compact_every: int = COMPACT_EVERY,
+        result: Callable[[SparkSession, IncrementalFanout], DataFrame] | None = None,
     ):
         if buckets < 1 or compact_every < 1:
             raise ValueError("buckets and compact_every must be positive")
@@ -82,6 +85,7 @@ class IncrementalFanout:
         self.all_keys = [k for s in self.sides for k in s.keys]
         self.buckets = buckets
         self.compact_every = compact_every
+        self.result = result
 
     def _side_dir(self, i: int) -> str:
         return f"{self.root}/state/side={i}"
@@ -200,6 +204,8 @@ class IncrementalFanout:
             if (batch_id + 1) % self.compact_every == 0:
                 for i in range(len(self.sides)):
                     self._compact(spark, i, batch_id)
+            if self.result is not None:
+                self.result(spark, self).write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -224,6 +230,15 @@ class IncrementalFanout:
         totals = self._changes().read(spark).withColumnRenamed("change", self.name)
         return totals.where(F.col(self.name) > 0)
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The result as emitted after the latest committed micro-batch."""
+        folder = f"{self.root}/published"
+        done = sorted(
+            (int(n.split("=", 1)[1]) for n in list_names(spark, folder) if n.startswith("batch_id=")), reverse=True
+        )
+        latest = next(b for b in done if path_exists(spark, f"{folder}/batch_id={b}/_SUCCESS"))
+        return spark.read.parquet(f"{folder}/batch_id={latest}")
+
     def key_counts(self, spark: SparkSession, side: int) -> DataFrame:
         """Rows of one side per its output keys over everything processed so far."""
         return self._key_counts(side).read(spark)
@@ -238,6 +253,7 @@ def alcohol_zip_fanout(state_root: str, units_source: str, persons_source: str,
             Side("persons", persons_source, F.col("DRVR_ZIP").isNotNull(), ("DRVR_ZIP",)),
         ],
         name="crash_count",
+        result=alcohol_crash_zips_result,
         **options,
     )
 
@@ -259,6 +275,7 @@ def speeding_fanout(
             Side("units", units_source, None, ("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")),
         ],
         name="num_of_speeding_offenses",
+        result=speeding_makes_result,
         **options,
     )
 

@@ -94,9 +94,10 @@ def test_alcohol_zips_equal_batch(spark, tables):
     work = _run_in_deliveries(tables, ["units", "persons"], start)
     assert os.path.isdir(f"{work}/out/state/side=1/base")
     got = alcohol_crash_zips_result(spark, fans[-1])
-    assert [tuple(r) for r in got.collect()] == [
-        tuple(r) for r in analyses.alcohol_crash_zips(tables.units, tables.persons).collect()
-    ]
+    want = [tuple(r) for r in analyses.alcohol_crash_zips(tables.units, tables.persons).collect()]
+    assert [tuple(r) for r in got.collect()] == want
+    # The top five published after the last micro-batch is the same.
+    assert sorted(tuple(r) for r in fans[-1].published(spark).collect()) == sorted(want)
 
 
 def test_speeding_makes_equal_batch(spark, tables):
@@ -109,8 +110,9 @@ def test_speeding_makes_equal_batch(spark, tables):
 
     _run_in_deliveries(tables, ["units", "persons", "charges"], start)
     got = speeding_makes_result(spark, fans[-1])
-    want = analyses.speeding_makes(tables.units, tables.persons, tables.charges)
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    want = [tuple(r) for r in analyses.speeding_makes(tables.units, tables.persons, tables.charges).collect()]
+    assert [tuple(r) for r in got.collect()] == want
+    assert sorted((tuple(r) for r in fans[-1].published(spark).collect()), key=repr) == sorted(want, key=repr)
 
 
 def test_changelog_folds_snapshots_and_replays(spark):
