@@ -1,4 +1,4 @@
-"""Crash extracts: column contracts, typed loading from Parquet or headered CSV.
+"""Crash extracts: column definitions, typed loading from Parquet or headered CSV.
 
 A crash is reported in six extracts that share ``CRASH_ID``: ``units`` (vehicles and
 other units), ``persons`` (primary persons), ``charges``, ``damages`` (property other
@@ -75,7 +75,7 @@ def check_columns(df: DataFrame, table: str) -> None:
 
 
 def type_columns(df: DataFrame, table: str) -> DataFrame:
-    """Bind by name: required columns get their contract type, extra columns are kept."""
+    """Bind by name: required columns get their declared type, extra columns are kept."""
     check_columns(df, table)
     out = []
     for name, dtype in df.dtypes:
