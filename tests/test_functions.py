@@ -53,3 +53,28 @@ def test_contains_any_matches_python(spark, rows):
     got = sorted(r.i for r in df.where(contains_any(["a", "b"], words)).collect())
     want = sorted(i for i, (a, b) in enumerate(rows) if any(v is not None and w in v for v in (a, b) for w in words))
     assert got == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "b", None])), max_size=25),
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["x", None])), max_size=25),
+    st.lists(st.integers(1, 5), max_size=15),
+)
+def test_fanout_count_matches_counting_triples(spark, left, right, third):
+    from collections import Counter
+
+    from crashlens.operators.joins import fanout_count
+
+    # Generated rows: small crash numbers so crashes repeat, NULL keys, repeated rows.
+    l_df = spark.createDataFrame(left, "CRASH_ID long, a string")
+    r_df = spark.createDataFrame(right, "CRASH_ID long, b string")
+    t_df = spark.createDataFrame([(c,) for c in third], "CRASH_ID long")
+    got = {(r.a, r.b): r.n for r in fanout_count([(l_df, ["a"]), (r_df, ["b"]), (t_df, [])], ["CRASH_ID"], "n").collect()}
+    want = Counter()
+    for c1, a in left:
+        for c2, b in right:
+            for c3 in third:
+                if c1 == c2 == c3:
+                    want[(a, b)] += 1
+    assert got == dict(want)
