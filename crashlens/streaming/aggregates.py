@@ -29,7 +29,10 @@ def casualty_totals_by_make(units: DataFrame) -> DataFrame:
 
 
 def casualties_changelog(target: str, compact_every: int = CHANGELOG_COMPACT_EVERY) -> Changelog:
-    return Changelog(target, ["VEH_MAKE_ID"], ["unit_rows", "casualties"], "latest", compact_every)
+    return Changelog(
+        target, ["VEH_MAKE_ID"], ["unit_rows", "casualties"], "latest", compact_every,
+        schema="VEH_MAKE_ID string, unit_rows bigint, casualties bigint",
+    )
 
 
 def start_casualties_by_make(
@@ -70,7 +73,10 @@ def male_fatality_counts(persons: DataFrame) -> DataFrame:
 
 
 def male_fatality_changelog(target: str, compact_every: int = CHANGELOG_COMPACT_EVERY) -> Changelog:
-    return Changelog(target, ["CRASH_ID"], ["count_accident_male_deaths_over_two"], "latest", compact_every)
+    return Changelog(
+        target, ["CRASH_ID"], ["count_accident_male_deaths_over_two"], "latest", compact_every,
+        schema="CRASH_ID bigint, count_accident_male_deaths_over_two bigint",
+    )
 
 
 def start_male_fatality_crashes(

@@ -61,6 +61,7 @@ class Changelog:
         values: Sequence[str],
         how: str = "latest",
         compact_every: int = CHANGELOG_COMPACT_EVERY,
+        schema: str | None = None,
     ):
         if how not in ("latest", "sum"):
             raise ValueError("how must be 'latest' or 'sum'")
@@ -71,6 +72,7 @@ class Changelog:
         self.values = list(values)
         self.how = how
         self.compact_every = compact_every
+        self.schema = schema
 
     def _batches(self) -> str:
         return f"{self.root}/batches"
@@ -108,7 +110,11 @@ class Changelog:
             folded.write.mode("overwrite").parquet(self._snapshot(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current result: one row per key."""
+        """The current result: one row per key (empty, given a ``schema``, before any micro-batch)."""
+        if not any(n.startswith("batch_id=") for n in list_names(spark, self._batches())):
+            if self.schema is None:
+                raise FileNotFoundError(f"no micro-batch has been written to {self.root} yet")
+            return spark.createDataFrame([], self.schema)
         snapshots = sorted(
             (int(n.split("=", 1)[1]) for n in list_names(spark, f"{self.root}/snapshots") if n.startswith("upto=")),
             reverse=True,

@@ -165,3 +165,10 @@ def test_incremental_counts_survive_a_failed_micro_batch(spark, tables):
     got = alcohol_crash_zips_result(spark, fan)
     want = analyses.alcohol_crash_zips(tables.units, tables.persons)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_results_before_any_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="empty-")
+    assert aggregates.casualties_by_make_result(spark, f"{root}/out").collect() == []
+    with pytest.raises(FileNotFoundError):
+        Changelog(f"{root}/other", ["k"], ["v"]).read(spark)
