@@ -22,82 +22,99 @@ def _tables(spark: SparkSession, root: str) -> CrashTables:
 # The ten crash analyses.
 
 def multi_male_fatality_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes in which more than two male persons were killed."""
     return analyses.multi_male_fatality_crashes(_tables(spark, root).persons)
 
 
 def two_wheeler_vins(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct VINs of units whose body style contains 'MOTORCYCLE' (case-sensitive)."""
     return analyses.two_wheeler_vins(_tables(spark, root).units)
 
 
 def fatal_no_airbag_makes(spark: SparkSession, root: str) -> DataFrame:
+    """Top five makes by pairs in crashes where a driver died with no airbag deployed."""
     t = _tables(spark, root)
     return analyses.fatal_no_airbag_makes(t.units, t.persons)
 
 
 def licensed_hit_and_run(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-and-run units paired with validly licensed persons of the same crash."""
     t = _tables(spark, root)
     return analyses.licensed_hit_and_run(t.units, t.persons)
 
 
 def top_non_female_state(spark: SparkSession, root: str) -> DataFrame:
+    """Driver licence state with the most persons rows of recorded, non-female gender."""
     return analyses.top_non_female_state(_tables(spark, root).persons)
 
 
 def casualty_makes_3_to_5(spark: SparkSession, root: str) -> DataFrame:
+    """Makes at sorted positions 3 to 5 by injuries plus deaths (positions, not ranks)."""
     return analyses.casualty_makes_3_to_5(_tables(spark, root).units)
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
+    """For each body style, the most frequent ethnicity among pairs, ties kept."""
     t = _tables(spark, root)
     return analyses.top_ethnicity_by_body_style(t.units, t.persons)
 
 
 def alcohol_crash_zips(spark: SparkSession, root: str) -> DataFrame:
+    """Top five driver ZIPs by pairs with a unit whose factors mention alcohol or drinking."""
     t = _tables(spark, root)
     return analyses.alcohol_crash_zips(t.units, t.persons)
 
 
 def insured_high_damage_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes with no property damage recorded and an insured, badly damaged unit."""
     t = _tables(spark, root)
     return analyses.insured_high_damage_crashes(t.units, t.damages)
 
 
 def speeding_makes(spark: SparkSession, root: str) -> DataFrame:
+    """Top five makes by speeding-charge triples with licensed persons."""
     t = _tables(spark, root)
     return analyses.speeding_makes(t.units, t.persons, t.charges)
 
 
 def speeding_filter_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The colour and plate-state lists that :func:`speeding_makes` filters on."""
     return analyses.speeding_filter_lists(_tables(spark, root).units)
 
 
 # Analyses as their questions are worded.
 
 def fatal_no_airbag_makes_by_crash(spark: SparkSession, root: str) -> DataFrame:
+    """Top five makes by distinct crashes in which a driver died with no airbag deployed."""
     t = _tables(spark, root)
     return worded.fatal_no_airbag_makes_by_crash(t.units, t.persons)
 
 
 def licensed_hit_and_run_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (crash, VIN) of hit-and-run vehicles whose crash has a validly licensed person."""
     t = _tables(spark, root)
     return worded.licensed_hit_and_run_vehicles(t.units, t.persons)
 
 
 def female_free_crash_states(spark: SparkSession, root: str) -> DataFrame:
+    """Licence state with the most crashes that involved no female person."""
     return worded.female_free_crash_states(_tables(spark, root).persons)
 
 
 def alcohol_crash_zips_by_crash(spark: SparkSession, root: str) -> DataFrame:
+    """Top five driver ZIPs by distinct crashes with an alcohol-related unit."""
     t = _tables(spark, root)
     return worded.alcohol_crash_zips_by_crash(t.units, t.persons)
 
 
 def insured_high_damage_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes with no property damage and an insured unit whose numeric level is above 4."""
     t = _tables(spark, root)
     return worded.insured_high_damage_numeric(t.units, t.damages)
 
 
 def speeding_makes_by_charge_states(spark: SparkSession, root: str) -> DataFrame:
+    """Top five makes by speeding offences, plate states ranked by offences."""
     t = _tables(spark, root)
     return worded.speeding_makes_by_charge_states(t.units, t.persons, t.charges)
 
@@ -105,116 +122,142 @@ def speeding_makes_by_charge_states(spark: SparkSession, root: str) -> DataFrame
 # Profiles and summaries.
 
 def make_unit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Units rows per make; NULL is its own group and variants are distinct makes."""
     return profiles.make_unit_counts(_tables(spark, root).units)
 
 
 def crashes_with_many_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes with strictly more than ``min_persons`` persons rows, repeats included."""
     return profiles.crashes_with_many_persons(_tables(spark, root).persons)
 
 
 def distinct_vin_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct non-NULL VINs, compared exactly."""
     return profiles.distinct_vin_count(_tables(spark, root).units)
 
 
 def body_style_make_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every make within its body style by units rows (ties share, gaps follow)."""
     return profiles.body_style_make_rank(_tables(spark, root).units)
 
 
 def top_make_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent non-NULL make per plate state (NULL state a group), ties kept."""
     return profiles.top_make_per_state(_tables(spark, root).units)
 
 
 def top_charges(spark: SparkSession, root: str) -> DataFrame:
+    """The k most frequent charge texts exactly as written, ties in binary order."""
     return profiles.top_charges(_tables(spark, root).charges)
 
 
 def most_common_licence_state(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent licence state over all persons rows; NULL can win."""
     return profiles.most_common_licence_state(_tables(spark, root).persons)
 
 
 def casualty_make_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Makes at sorted positions ``first`` to ``last`` by injuries plus deaths, numbered."""
     return profiles.casualty_make_positions(_tables(spark, root).units)
 
 
 def lenient_state_code_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct plate state with its lenient integer reading and units rows."""
     return profiles.lenient_state_code_cast(_tables(spark, root).units)
 
 
 def keyword_factor_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units rows with any contributing factor containing any of ``words``."""
     return profiles.keyword_factor_units(_tables(spark, root).units)
 
 
 def top_colour_units_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Units rows per make among vehicles in the ten commonest colours."""
     return profiles.top_colour_units_by_make(_tables(spark, root).units)
 
 
 def crash_fanout_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per crash: rows of each extract and the pair and triple join sizes they imply."""
     t = _tables(spark, root)
     return profiles.crash_fanout_profile(t.units, t.persons, t.charges, t.damages)
 
 
 def make_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per make: volume, crashes, vehicles, casualties, hit-and-run, alcohol."""
     return profiles.make_scorecard(_tables(spark, root).units)
 
 
 def licence_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per licence state: persons, genders, deaths, valid licences, crashes."""
     return profiles.licence_state_summary(_tables(spark, root).persons)
 
 
 def crash_severity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per crash present in units or persons, with its severity counts."""
     t = _tables(spark, root)
     return profiles.crash_severity_summary(t.units, t.persons, t.charges, t.damages)
 
 
 def own_vehicle_fatal_no_airbag_makes(spark: SparkSession, root: str) -> DataFrame:
+    """Top five makes of the very vehicles in which a driver died with no airbag deployed."""
     t = _tables(spark, root)
     return profiles.own_vehicle_fatal_no_airbag_makes(t.units, t.persons)
 
 
 def own_vehicle_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent ethnicity per body style among persons of that very vehicle, ties kept."""
     t = _tables(spark, root)
     return profiles.own_vehicle_ethnicity_by_body_style(t.units, t.persons)
 
 
 def body_style_injury_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Persons per body style of their own vehicle and injury severity (NULL a group)."""
     t = _tables(spark, root)
     return profiles.body_style_injury_profile(t.units, t.persons)
 
 
 def speeding_charges_by_licence_type(spark: SparkSession, root: str) -> DataFrame:
+    """Speed-related charges per licence type of the charged person (matched by person key)."""
     t = _tables(spark, root)
     return profiles.speeding_charges_by_licence_type(t.charges, t.persons)
 
 
 def unit_licence_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, the endorsement and restriction entries recorded for its driver."""
     t = _tables(spark, root)
     return profiles.unit_licence_conditions(t.units, t.endorsements, t.restrictions)
 
 
 def age_band_fatalities(spark: SparkSession, root: str) -> DataFrame:
+    """Killed persons per ten-year age band and gender (NULL a group in each)."""
     return profiles.age_band_fatalities(_tables(spark, root).persons)
 
 
 def vin_repeat_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Non-NULL VINs occurring in at least two distinct crashes, with that number."""
     return profiles.vin_repeat_crashes(_tables(spark, root).units)
 
 
 def charge_text_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Charge counts after trimming, collapsing white space and upper-casing."""
     return profiles.charge_text_counts_normalized(_tables(spark, root).charges)
 
 
 def no_damage_property_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes with a damages row recording no damaged property, with all their damage rows."""
     return profiles.no_damage_property_crashes(_tables(spark, root).damages)
 
 
 # Data quality.
 
 def orphan_crash_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows and crashes of each child extract; all five always present."""
     t = _tables(spark, root)
     return quality.orphan_crash_rows({name: t.table(name) for name in CRASH_TABLES})
 
 
 def crashes_without_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes that have units rows but no persons row at all."""
     t = _tables(spark, root)
     return quality.crashes_without_persons(t.units, t.persons)
 
@@ -226,10 +269,12 @@ def persons_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def person_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Person keys that occur with more than one distinct set of values."""
     return quality.person_key_conflicts(_tables(spark, root).persons)
 
 
 def sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sentinel counts for every text column of every given extract."""
     t = _tables(spark, root)
     return quality.sentinel_profile({name: t.table(name) for name in CRASH_TABLES})
 
@@ -237,18 +282,22 @@ def sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
 # Approximate summaries.
 
 def approx_distinct_vins(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct non-NULL VINs."""
     return approx.approx_distinct_vins(_tables(spark, root).units)
 
 
 def approx_crashes_per_make(spark: SparkSession, root: str) -> DataFrame:
+    """Per make: exact units rows and an estimate of its distinct crashes."""
     return approx.approx_crashes_per_make(_tables(spark, root).units)
 
 
 def approx_age_quantiles_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile age per injury severity."""
     return approx.approx_age_quantiles_by_severity(_tables(spark, root).persons)
 
 
 def approx_frequent_makes(spark: SparkSession, root: str) -> DataFrame:
+    """Makes holding at least ``share`` of all units rows, with estimated row counts."""
     return approx.approx_frequent_makes(_tables(spark, root).units)
 
 
@@ -276,120 +325,148 @@ PARQUET_SINK_SQL = "SELECT * FROM units"
 # Building blocks of the analyses, each run alone over the extracts.
 
 def project(spark: SparkSession, root: str) -> DataFrame:
+    """Keep named columns of every units row."""
     return building_blocks.project(_tables(spark, root).units)
 
 
 def derive_column(spark: SparkSession, root: str) -> DataFrame:
+    """Add a computed column: the ten-year age band of each person."""
     return building_blocks.derive_column(_tables(spark, root).persons)
 
 
 def rename_column(spark: SparkSession, root: str) -> DataFrame:
+    """Name outputs: the licence state and ZIP of each person under report names."""
     return building_blocks.rename_column(_tables(spark, root).persons)
 
 
 def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Exact match: hit-and-run units ('Y' only, not 'y')."""
     return building_blocks.filter_equal(_tables(spark, root).units)
 
 
 def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Drop one value and NULLs: persons whose gender is recorded and not 'FEMALE'."""
     return building_blocks.filter_not_equal(_tables(spark, root).persons)
 
 
 def filter_string_above(spark: SparkSession, root: str) -> DataFrame:
+    """Binary text comparison: first damage level sorting above 'DAMAGED 4'."""
     return building_blocks.filter_string_above(_tables(spark, root).units)
 
 
 def filter_in(spark: SparkSession, root: str) -> DataFrame:
+    """List membership: persons with a valid licence type."""
     return building_blocks.filter_in(_tables(spark, root).persons)
 
 
 def filter_not_in(spark: SparkSession, root: str) -> DataFrame:
+    """Drop sentinels and NULLs: units with a usable body style."""
     return building_blocks.filter_not_in(_tables(spark, root).units)
 
 
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Drop rows with a NULL: units with a VIN."""
     return building_blocks.filter_not_null(_tables(spark, root).units)
 
 
 def filter_non_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Keep plate states that do not read as integers, NULL included."""
     return building_blocks.filter_non_numeric(_tables(spark, root).units)
 
 
 def filter_boolean(spark: SparkSession, root: str) -> DataFrame:
+    """Nested AND, OR and NOT: insured units with a real damage level above 'DAMAGED 4'."""
     return building_blocks.filter_boolean(_tables(spark, root).units)
 
 
 def string_contains(spark: SparkSession, root: str) -> DataFrame:
+    """Literal, case-sensitive substring test on the body style."""
     return building_blocks.string_contains(_tables(spark, root).units)
 
 
 def add_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Injuries plus deaths of each unit; NULL when either count is NULL."""
     return building_blocks.add_columns(_tables(spark, root).units)
 
 
 def inner_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a units row and a persons row of the same crash, copies kept."""
     t = _tables(spark, root)
     return building_blocks.inner_join(t.units, t.persons)
 
 
 def three_way_join(spark: SparkSession, root: str) -> DataFrame:
+    """Speeding charges, licensed persons and units of the same crash, as counted triples."""
     t = _tables(spark, root)
     return building_blocks.three_way_join(t.units, t.persons, t.charges)
 
 
 def top_n_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Units rows whose colour is among the ten most frequent colours."""
     return building_blocks.top_n_membership(_tables(spark, root).units)
 
 
 def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Sum that skips NULLs: injuries plus deaths per known make."""
     return building_blocks.group_sum(_tables(spark, root).units)
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each extract, repeats included."""
     t = _tables(spark, root)
     return building_blocks.row_count({name: t.table(name) for name in CRASH_TABLES})
 
 
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Persons without rows that repeat another row in every column (NULL equals NULL)."""
     return quality.persons_dedup(_tables(spark, root).persons)
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct body styles, NULL included."""
     return building_blocks.distinct_values(_tables(spark, root).units)
 
 
 def sort_desc(spark: SparkSession, root: str) -> DataFrame:
+    """Makes by units rows, sorted descending with ties by make (a range-partitioned sort)."""
     return building_blocks.sort_desc(_tables(spark, root).units)
 
 
 def except_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Set difference: the top five casualty makes minus the top two."""
     return building_blocks.except_distinct(_tables(spark, root).units)
 
 
 # Road-safety breakdowns.
 
 def motorcycle_helmet_fatalities(spark: SparkSession, root: str) -> DataFrame:
+    """Killed persons of motorcycle units (own unit, body style containing 'MOTORCYCLE') per helmet use."""
     t = _tables(spark, root)
     return safety.motorcycle_helmet_fatalities(t.units, t.persons)
 
 
 def hit_and_run_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-and-run units per plate state, and how many belong to a crash with a licensed person."""
     t = _tables(spark, root)
     return safety.hit_and_run_by_plate_state(t.units, t.persons)
 
 
 def alcohol_result_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers per alcohol test result and injury severity (NULL a group in each)."""
     return safety.alcohol_result_by_severity(_tables(spark, root).persons)
 
 
 def endorsements_in_fatal_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Licence endorsement entries per type among crashes where a person was killed."""
     t = _tables(spark, root)
     return safety.endorsements_in_fatal_crashes(t.endorsements, t.persons)
 
 
 def pedestrian_fatalities_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Killed pedestrians (person type exactly 'PEDESTRIAN') per ten-year age band (NULL a band)."""
     return safety.pedestrian_fatalities_by_age_band(_tables(spark, root).persons)
 
 
 def hit_and_run_by_unit_type(spark: SparkSession, root: str) -> DataFrame:
+    """Units rows and hit-and-run units (flag exactly 'Y') per kind of unit (NULL a kind)."""
     return safety.hit_and_run_by_unit_type(_tables(spark, root).units)
