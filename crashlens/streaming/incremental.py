@@ -236,7 +236,9 @@ class IncrementalFanout:
         done = sorted(
             (int(n.split("=", 1)[1]) for n in list_names(spark, folder) if n.startswith("batch_id=")), reverse=True
         )
-        latest = next(b for b in done if path_exists(spark, f"{folder}/batch_id={b}/_SUCCESS"))
+        latest = next((b for b in done if path_exists(spark, f"{folder}/batch_id={b}/_SUCCESS")), None)
+        if latest is None:
+            raise FileNotFoundError(f"no result has been published under {folder} yet")
         return spark.read.parquet(f"{folder}/batch_id={latest}")
 
     def key_counts(self, spark: SparkSession, side: int) -> DataFrame:

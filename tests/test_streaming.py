@@ -172,3 +172,5 @@ def test_results_before_any_micro_batch(spark):
     assert aggregates.casualties_by_make_result(spark, f"{root}/out").collect() == []
     with pytest.raises(FileNotFoundError):
         Changelog(f"{root}/other", ["k"], ["v"]).read(spark)
+    with pytest.raises(FileNotFoundError):
+        alcohol_zip_fanout(f"{root}/fan", f"{root}/units", f"{root}/persons").published(spark)
