@@ -90,7 +90,9 @@ def person_key_conflicts(persons: DataFrame) -> DataFrame:
     """Person keys that occur with more than one distinct set of values.
 
     ``versions`` counts distinct rows of the key, ``row_count`` all its rows and
-    ``severities`` its distinct non-NULL injury severities.
+    ``severities`` its distinct non-NULL injury severities (a set drawn from the small
+    severity vocabulary, so collecting it per key stays bounded and needs no extra
+    distinct-aggregation stage).
     """
     versions = persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
@@ -98,7 +100,7 @@ def person_key_conflicts(persons: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.sum("_n").alias("row_count"),
-            F.count_distinct("PRSN_INJRY_SEV_ID").alias("severities"),
+            F.size(F.collect_set("PRSN_INJRY_SEV_ID")).cast("bigint").alias("severities"),
         )
         .where(F.col("versions") >= 2)
     )
