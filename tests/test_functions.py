@@ -78,3 +78,24 @@ def test_fanout_count_matches_counting_triples(spark, left, right, third):
                 if c1 == c2 == c3:
                     want[(a, b)] += 1
     assert got == dict(want)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["a", "b", "c", None])), max_size=30),
+    st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["x", "y", None])), max_size=30),
+    st.integers(1, 6),
+    st.integers(1, 4),
+)
+def test_pair_rows_matches_plain_join(spark, left, right, split_rows, chunk_rows):
+    from collections import Counter
+
+    from crashlens.operators.joins import pair_rows
+
+    # Generated rows on three crash numbers, so hot crashes and copies are common.
+    l_df = spark.createDataFrame(left, "CRASH_ID long, a string")
+    r_df = spark.createDataFrame(right, "CRASH_ID long, b string")
+    got = Counter(tuple(r) for r in pair_rows(l_df, r_df, ["CRASH_ID"], ["a"], ["b"],
+                                              chunk_rows=chunk_rows, split_rows=split_rows).collect())
+    want = Counter((c1, a, b) for c1, a in left for c2, b in right if c1 == c2)
+    assert got == want
