@@ -174,3 +174,17 @@ def test_results_before_any_micro_batch(spark):
         Changelog(f"{root}/other", ["k"], ["v"]).read(spark)
     with pytest.raises(FileNotFoundError):
         alcohol_zip_fanout(f"{root}/fan", f"{root}/units", f"{root}/persons").published(spark)
+
+
+def test_units_ingest_on_a_processing_time_trigger(spark, tables):
+    work = tempfile.mkdtemp(prefix="stream-")
+    first, second = tables.units.randomSplit([1.0, 1.0], seed=11)
+    for part in (first, second):
+        part.write.mode("append").parquet(f"{work}/source/units")
+        query = ingest.start_units_ingest(
+            spark, f"{work}/source/units", f"{work}/out", f"{work}/ck", available_now=False, interval="1 second"
+        )
+        query.processAllAvailable()
+        query.stop()
+    got = ingest.ingested_units(spark, f"{work}/out")
+    assert got.exceptAll(tables.units).count() == 0 and tables.units.exceptAll(got).count() == 0
