@@ -69,3 +69,11 @@ def test_restart_keeps_completed_and_rewrites_partial(spark, tables):
     assert _rows(summary) == _rows(expected)
     stored = spark.read.parquet(os.path.join(out, "licensed_hit_and_run"))
     assert _rows(stored) == _rows(_alone(tables, "licensed_hit_and_run"))
+
+
+def test_sequential_and_concurrent_reports_agree(spark, tables):
+    chosen = ["two_wheeler_vins", "speeding_makes", "licensed_hit_and_run"]
+    one = report.crash_report(tables, tempfile.mkdtemp(prefix="report-"), chosen, parallelism=1)
+    four = report.crash_report(tables, tempfile.mkdtemp(prefix="report-"), chosen, parallelism=4)
+    assert [tuple(r) for r in one.collect()] == [tuple(r) for r in four.collect()]
+    assert [r.analysis for r in one.collect()] == chosen
