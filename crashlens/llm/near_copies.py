@@ -31,8 +31,9 @@ BANDS, BAND_ROWS = 24, 5
 # Agreement of signatures from which, and up to which, the texts need not be compared:
 # four standard deviations of the estimate on either side of the similarity asked for.
 SURE_ABOVE, SURE_BELOW = 0.90, 0.70
-# Shingles whose darts are thrown together; bounds a worker's memory.
-SHINGLES_AT_ONCE = 400_000
+# Darts thrown together, about one for each word and DARTS_EACH for a text's signature;
+# bounds a worker's memory.
+DARTS_AT_ONCE, DARTS_EACH = 1_000_000, 2_000
 
 SIGNATURE = T.StructType([
     T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType()),
@@ -145,8 +146,8 @@ def word_signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for i, words in enumerate(batch):
             if len(words):
                 waiting.append(i)
-                size += len(words)
-            if waiting and (size >= SHINGLES_AT_ONCE or i == len(batch) - 1):
+                size += len(words) + DARTS_EACH
+            if waiting and (size >= DARTS_AT_ONCE or i == len(batch) - 1):
                 hashes, owner = _shingles([batch.iloc[j] for j in waiting])
                 found = dart_signatures(hashes, owner, np.ones(len(hashes)), len(waiting))
                 keys = np.zeros((len(waiting), BANDS), np.uint64)
