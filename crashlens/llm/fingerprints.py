@@ -20,17 +20,19 @@ from crashlens.llm.tables import text_or_empty
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 # With fewer lexicon terms than this, a document is fingerprinted by all of its terms.
 MIN_TERMS = 3
-# Each subset keeps one term in 2**bits; sparse ones suit long texts, dense ones short texts.
-SUBSET_BITS = (2, 4, 6, 8)
-SUBSETS_EACH = 16
+# Random subsets of the lexicon come in families.  The first of a family keeps one term in
+# four, each following one a quarter of the one before: dense ones suit short texts, sparse
+# ones long texts.
+FAMILIES, LEVELS = 16, 4
 # The lexicon is a bit map of this many 64-bit words, whatever the size of the corpus.
 MAP_WORDS = 1 << 16
 
 
-def subset_masks(seed: int = 1) -> list[int]:
-    """Bits of a term's hash that have to be zero for the term to be in each subset."""
+def subset_masks(seed: int = 1) -> list[list[int]]:
+    """Per family and level two more bits of a term's hash that have to be zero."""
     rng = random.Random(seed)
-    return [sum(1 << b for b in rng.sample(range(62), bits)) for bits in SUBSET_BITS for _ in range(SUBSETS_EACH)]
+    drawn = [rng.sample(range(62), 2 * LEVELS) for _ in range(FAMILIES)]
+    return [[(1 << bits[2 * i]) + (1 << bits[2 * i + 1]) for i in range(LEVELS)] for bits in drawn]
 
 
 def distinct_terms(text: Column) -> Column:
@@ -75,13 +77,20 @@ def fingerprint(text: Column, lexicon: str) -> Column:
     every = distinct_terms(text)
     chosen = F.filter(every, listed)
     terms = F.array_sort(F.when(F.size(chosen) >= MIN_TERMS, chosen).otherwise(every))
-    return F.transform(F.array(terms), lambda t: F.array(
-        _set_hash(t), *[_set_hash(F.filter(t, _in_subset(mask))) for mask in subset_masks()]
-    ))[0]
+    return _named(terms, lambda t: F.concat(F.array(_set_hash(t)), *[_family(t, masks) for masks in subset_masks()]))
 
 
-def _in_subset(mask: int):
-    return lambda term: term.bitwiseAND(F.lit(mask)) == 0
+def _named(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _family(terms: Column, masks: list[int]) -> Column:
+    """Hashes of the terms in each of a family's subsets, every one drawn from the one before."""
+    inside = F.filter(terms, lambda t: t.bitwiseAND(F.lit(masks[0])) == 0)
+    if len(masks) == 1:
+        return F.array(_set_hash(inside))
+    return _named(inside, lambda t: F.concat(F.array(_set_hash(t)), _family(t, masks[1:])))
 
 
 def _set_hash(terms: Column) -> Column:
@@ -100,6 +109,10 @@ def _agreement(left: Column, right: Column) -> tuple[Column, Column]:
     return same, either
 
 
+def _of_level(level: int):
+    return lambda _, place: (place > 0) & ((place - 1) % LEVELS == level)
+
+
 def likeness(left: Column, right: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1; 1 if all hashes agree.
 
@@ -109,9 +122,9 @@ def likeness(left: Column, right: Column) -> Column:
     the highest share counts, among those where a third of the subsets have terms.
     """
     shares = []
-    for level in range(len(SUBSET_BITS)):
-        same, either = _agreement(*(F.slice(x, 2 + level * SUBSETS_EACH, SUBSETS_EACH) for x in (left, right)))
-        shares.append(F.when(either * 3 >= SUBSETS_EACH, same / either).otherwise(0.0))
+    for level in range(LEVELS):
+        same, either = _agreement(*(F.filter(x, _of_level(level)) for x in (left, right)))
+        shares.append(F.when(either * 3 >= FAMILIES, same / either).otherwise(0.0))
     same, either = _agreement(left, right)
     return F.when(same == either, 1.0).otherwise(F.greatest(*shares))
 

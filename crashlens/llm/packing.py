@@ -10,6 +10,8 @@ is padded.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -19,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crashlens.llm.tables import read_table, written
 
@@ -29,13 +32,16 @@ VOCABULARY = "word_bpe_49k.json"
 # Left-over windows one merging task lays end to end; each is at most WINDOW_TOKENS ids.
 MERGED_WINDOWS = 4096
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 ROWS_OUT = 4096
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
+PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
+LATIN_END = "\u0250"
+AS_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 # Window numbers of the merge lie above those of the first pass.
 MERGED = 1 << 62
 
@@ -53,16 +59,22 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, run: bytes) -> bytes:
-        if run.isalpha():  # ASCII letters only: one word, which needs no normalising
-            ids = [token.id for token in self.tokenizer.model.tokenize(run.decode())]
-            found = np.array(ids, "<u4").tobytes()
-        elif run[:-1].isalpha() and run[-1:] in b".,":
-            found = self[run[:-1]] + self[run[-1:]]
+        parts = PARTS.findall(run) if run.isascii() and b"'" not in run else (run,)
+        if len(parts) > 1:  # letters, digits and other characters are never joined either
+            found = b"".join(map(self.__getitem__, parts))
         else:
-            found = np.array(self.tokenizer.encode(run.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            found = np.array(self._encode(run), "<u4").tobytes()
         self[run] = found
         return found
 
+    def _encode(self, run: bytes) -> list[int]:
+        if run.isalpha():  # ASCII letters: one word, which needs no normalising
+            return [token.id for token in self.tokenizer.model.tokenize(run.decode())]
+        word = run.decode()
+        if word.isalpha() and max(word) < LATIN_END and unicodedata.is_normalized("NFC", word) and word.islower():
+            return [token.id for token in self.tokenizer.model.tokenize(AS_BYTES.pre_tokenize_str(word)[0][0])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()

@@ -33,8 +33,11 @@ IDENTITY_TERMS = (
 )
 # Most labelled documents that the classifier is fitted on, taken by hash of their id.
 TRAINING_DOCUMENTS = 12_000
-# Texts of the sample a feature must occur in, and most features kept.
-LEAST_TEXTS, MOST_FEATURES = 5, 50_000
+# Texts of the sample a feature must occur in, and by how many standard deviations its
+# share of toxic texts must differ from the others', for it to be used.
+LEAST_TEXTS, LEAST_DEVIATION = 5, 3.5
+# Texts whose features are counted at a time; bounds the memory of the fit.
+TEXTS_AT_ONCE = 500
 PREFIXES = (3, 4, 5, 6)
 SWAP_PENALTY = 10.0
 SHRINKAGE = 2e-4
@@ -75,9 +78,31 @@ class WordWeights(dict):
         return found
 
 
-def _sparse(rows: Iterable[Counter], numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the known features."""
-    cells = [(i, numbers[f], v) for i, row in enumerate(rows) for f, v in row.items() if f in numbers and v]
+def _telling_features(texts: list[set[str]], toxic: np.ndarray) -> dict[str, int]:
+    """Numbers for the features whose frequency depends on the label."""
+    counts: tuple[Counter, Counter] = Counter(), Counter()
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for words, label in zip(texts[at : at + TEXTS_AT_ONCE], toxic[at : at + TEXTS_AT_ONCE]):
+            counts[int(label)].update({f for w in words for f in word_features(w)})
+        if at % (8 * TEXTS_AT_ONCE) == 0 and at:  # features seen once in thousands of texts tell nothing
+            for feature in [f for f, n in counts[0].items() if n == 1 and f not in counts[1]]:
+                del counts[0][feature]
+    n1 = toxic.sum()
+    n0 = len(toxic) - n1
+    kept = []
+    for feature in set(counts[0]) | set(counts[1]):
+        a, b = counts[0][feature], counts[1][feature]
+        share = (a + b) / (n0 + n1)
+        deviation = (b / n1 - a / n0) / np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1) + 1e-12)
+        if a + b >= LEAST_TEXTS and abs(deviation) >= LEAST_DEVIATION:
+            kept.append(feature)
+    return {f: i for i, f in enumerate(sorted(kept))}
+
+
+def _sparse(rows: Iterable[Iterable[tuple[str, int]]], numbers: dict[str, int]) -> tuple[np.ndarray, ...]:
+    """Row, column and value of the known features of rows of (word, times)."""
+    cells = [(i, numbers[f], times) for i, row in enumerate(rows) for w, times in row
+             for f in word_features(w) if f in numbers]
     r, c, v = np.array(cells, np.float64).reshape(-1, 3).T
     return r.astype(np.int64), c.astype(np.int64), v
 
@@ -91,19 +116,10 @@ def fit(
     change over identity swaps, and an absolute-value penalty that leaves words without
     a bearing on the label at exactly zero (accelerated proximal gradient steps).
     """
-    seen = Counter(f for words in texts for f in {g for w in words for g in word_features(w)})
-    swaps = [(old, new) for words in texts for old, new in swapped(words)]
-    identity = {f for pair in swaps for w in pair for f in word_features(w)}
-    common = [f for f, n in seen.most_common(MOST_FEATURES) if n >= LEAST_TEXTS]
-    numbers = {f: i for i, f in enumerate(sorted(identity.union(common)))}
-    counts = [Counter(f for w in words for f in word_features(w)) for words in texts]
-    rows, cols, values = _sparse(counts, numbers)
-    changes = []
-    for old, new in swaps:
-        change = Counter(word_features(new))
-        change.subtract(word_features(old))
-        changes.append(change)
-    srows, scols, svalues = _sparse(changes, numbers)
+    numbers = _telling_features(texts, toxic)
+    swaps = [pair for words in texts for pair in swapped(words)]
+    rows, cols, values = _sparse((((w, 1) for w in words) for words in texts), numbers)
+    srows, scols, svalues = _sparse((((new, 1), (old, -1)) for old, new in swaps), numbers)
 
     n, size, m = len(texts), len(numbers), max(1, len(swaps))
     weights, bias = np.zeros(size), float(np.log((toxic.mean() + 1e-6) / (1 - toxic.mean() + 1e-6)))
