@@ -75,7 +75,7 @@ def lenient_int(c: Column | str) -> Column:
     """
     t = F.trim(col(c))
     return F.when(
-        t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"),
+        t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"),
         F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("int"),
     )
 

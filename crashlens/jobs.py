@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approx, building_blocks, profiles, quality, report, safety, worded
+from crashlens.plans import analyses, approx, building_blocks, patterns, profiles, quality, report, safety, worded
 from crashlens.sources.sink import fresh_dir, store_and_reload
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
@@ -19,62 +19,46 @@ def _tables(spark: SparkSession, root: str) -> CrashTables:
     return CrashTables(spark, root)
 
 
-# The ten crash analyses.
-
-def multi_male_fatality_crashes(spark: SparkSession, root: str) -> DataFrame:
-    """Crashes in which more than two male persons were killed."""
-    return analyses.multi_male_fatality_crashes(_tables(spark, root).persons)
-
-
-def two_wheeler_vins(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct VINs of units whose body style contains 'MOTORCYCLE' (case-sensitive)."""
-    return analyses.two_wheeler_vins(_tables(spark, root).units)
-
-
-def fatal_no_airbag_makes(spark: SparkSession, root: str) -> DataFrame:
-    """Top five makes by pairs in crashes where a driver died with no airbag deployed."""
-    t = _tables(spark, root)
-    return analyses.fatal_no_airbag_makes(t.units, t.persons)
-
-
-def licensed_hit_and_run(spark: SparkSession, root: str) -> DataFrame:
-    """Hit-and-run units paired with validly licensed persons of the same crash."""
-    t = _tables(spark, root)
-    return analyses.licensed_hit_and_run(t.units, t.persons)
-
-
-def top_non_female_state(spark: SparkSession, root: str) -> DataFrame:
-    """Driver licence state with the most persons rows of recorded, non-female gender."""
-    return analyses.top_non_female_state(_tables(spark, root).persons)
-
-
-def casualty_makes_3_to_5(spark: SparkSession, root: str) -> DataFrame:
-    """Makes at sorted positions 3 to 5 by injuries plus deaths (positions, not ranks)."""
-    return analyses.casualty_makes_3_to_5(_tables(spark, root).units)
-
-
-def top_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
-    """For each body style, the most frequent ethnicity among pairs, ties kept."""
-    t = _tables(spark, root)
-    return analyses.top_ethnicity_by_body_style(t.units, t.persons)
-
-
-def alcohol_crash_zips(spark: SparkSession, root: str) -> DataFrame:
-    """Top five driver ZIPs by pairs with a unit whose factors mention alcohol or drinking."""
-    t = _tables(spark, root)
-    return analyses.alcohol_crash_zips(t.units, t.persons)
-
-
-def insured_high_damage_crashes(spark: SparkSession, root: str) -> DataFrame:
-    """Crashes with no property damage recorded and an insured, badly damaged unit."""
-    t = _tables(spark, root)
-    return analyses.insured_high_damage_crashes(t.units, t.damages)
-
-
-def speeding_makes(spark: SparkSession, root: str) -> DataFrame:
-    """Top five makes by speeding-charge triples with licensed persons."""
-    t = _tables(spark, root)
-    return analyses.speeding_makes(t.units, t.persons, t.charges)
+# The ten crash analyses: each stores its rows in a new folder and returns them as stored.
+
+def _analysis(name: str, about: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return report.store_analysis(_tables(spark, root), name, fresh_dir(spark, name))
+
+    job.__name__, job.__doc__ = name, about
+    return job
+
+
+multi_male_fatality_crashes = _analysis(
+    "multi_male_fatality_crashes", "Crashes in which more than two male persons were killed."
+)
+two_wheeler_vins = _analysis(
+    "two_wheeler_vins", "Distinct VINs of units whose body style contains 'MOTORCYCLE' (case-sensitive)."
+)
+fatal_no_airbag_makes = _analysis(
+    "fatal_no_airbag_makes", "Top five makes by pairs in crashes where a driver died with no airbag deployed."
+)
+licensed_hit_and_run = _analysis(
+    "licensed_hit_and_run", "Hit-and-run units paired with validly licensed persons of the same crash."
+)
+top_non_female_state = _analysis(
+    "top_non_female_state", "Driver licence state with the most persons rows of recorded, non-female gender."
+)
+casualty_makes_3_to_5 = _analysis(
+    "casualty_makes_3_to_5", "Makes at sorted positions 3 to 5 by injuries plus deaths (positions, not ranks)."
+)
+top_ethnicity_by_body_style = _analysis(
+    "top_ethnicity_by_body_style", "For each body style, the most frequent ethnicity among pairs, ties kept."
+)
+alcohol_crash_zips = _analysis(
+    "alcohol_crash_zips", "Top five driver ZIPs by pairs with a unit whose factors mention alcohol or drinking."
+)
+insured_high_damage_crashes = _analysis(
+    "insured_high_damage_crashes", "Crashes with no property damage recorded and an insured, badly damaged unit."
+)
+speeding_makes = _analysis(
+    "speeding_makes", "Top five makes by speeding-charge triples with licensed persons."
+)
 
 
 def speeding_filter_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -308,6 +292,28 @@ def crash_report(spark: SparkSession, root: str) -> DataFrame:
     return report.crash_report(_tables(spark, root), fresh_dir(spark, "crash-report"))
 
 
+def analysis_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Run and store all ten analyses in a new folder; return the answer to each question."""
+    return report.analysis_answers(_tables(spark, root), fresh_dir(spark, "analysis-answers"))
+
+
+def contributing_factor_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Units and crashes per contributing factor, and the share of fatal crashes."""
+    t = _tables(spark, root)
+    return patterns.contributing_factor_outcomes(t.units, t.persons)
+
+
+def body_style_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes in which two body styles meet, and in which of the two people died."""
+    t = _tables(spark, root)
+    return patterns.body_style_collisions(t.units, t.persons)
+
+
+def linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of crashes connected through vehicles that appear in several of them."""
+    return patterns.linked_crash_groups(_tables(spark, root).units)
+
+
 def crash_report_restart(spark: SparkSession, root: str) -> DataFrame:
     """Run the ten analyses as a restartable report into a new folder; return the row counts."""
     return report.crash_report_restartable(_tables(spark, root), fresh_dir(spark, "crash-report"))

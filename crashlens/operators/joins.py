@@ -10,11 +10,9 @@ mass-casualty crash can make that product dominate the whole job and land in one
   small per-crash counts are joined, and the products of the counts are summed.  This
   is eager aggregation; it is exact because no filter compares columns of two sides.
 * :func:`pair_rows` returns the pair rows themselves.  Copies are first collapsed into
-  counted rows; a crash with too many counted rows on either side is split over several
-  tasks by salting (:func:`hot_keys`, a list bounded by construction and broadcast); the
-  counted rows are joined, and each joined row is expanded back into its multiplicity
-  in bounded chunks spread over tasks, so neither the join nor the expansion of a hot
-  crash runs in a single task.
+  counted rows; every crash's rows are dealt over a fixed number of sub-keys, so a hot
+  one is joined by several tasks; and each joined row is expanded back into its
+  multiplicity in bounded chunks spread over tasks.
 * :func:`semi_join_small` filters by a list whose size is bounded by construction
   (such as a top-k list), broadcasting it.
 """
@@ -90,54 +88,8 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = EXPANSION_CHU
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size")))).select(*data_cols)
 
 
-# Hot-key splitting of pair joins: counted rows per split and the most hot keys per side.
-SPLIT_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(
-    left: DataFrame, right: DataFrame | None, on: Sequence[str], split_rows: int = SPLIT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS, weights: tuple[str | None, str | None] = (None, None),
-) -> DataFrame:
-    """Join keys holding too many rows on either side, with how to split them.
-
-    A key is hot on a side when it holds more than ``split_rows`` rows there (each row
-    counting as its ``weights`` column when the side is already counted); only the
-    ``max_hot_keys`` largest per side are kept (a top-k, so the result is small enough
-    to broadcast whatever the data size; any smaller ones left over stay to adaptive
-    execution's skew handling).  Columns: the keys, ``_split_left`` (split the left
-    side, else the right) and ``_salts``.  Pass ``right=None`` when the right side is
-    known to hold few rows per key; then only the left side is examined.
-    """
-    on = list(on)
-
-    def heavy(df: DataFrame, weight: str | None, name: str) -> DataFrame:
-        rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
-        counts = df.groupBy(*on).agg(rows.alias(name)).where(F.col(name) > split_rows)
-        return counts.orderBy(F.desc(name), *[F.asc(c) for c in on]).limit(max_hot_keys)
-
-    both = heavy(left, weights[0], "_ln")
-    if right is None:
-        both = both.withColumn("_rn", F.lit(None).cast("bigint"))
-    else:
-        both = both.join(heavy(right, weights[1], "_rn"), on, "full")
-    ln = F.coalesce(F.col("_ln"), F.lit(0))
-    rn = F.coalesce(F.col("_rn"), F.lit(0))
-    return both.select(
-        *on,
-        (ln >= rn).alias("_split_left"),
-        F.ceil(F.greatest(ln, rn) / F.lit(split_rows)).cast("int").alias("_salts"),
-    )
-
-
-def _salted(df: DataFrame, hot: DataFrame, on: list[str], cols: Sequence[str], split: Column) -> DataFrame:
-    """Give every row a salt: hashed into the key's salts on the split side, copied to all
-    salts on the other side, 0 for keys that are not hot."""
-    marked = df.join(F.broadcast(hot), on, "left")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in on], *[F.col(c) for c in cols]), F.col("_salts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("_salts") - 1)
-    salts = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).when(split, F.array(spread)).otherwise(every)
-    return marked.withColumn("_salt", F.explode(salts)).drop("_split_left", "_salts")
+# Tasks that share the left rows of one join key; the right rows go to each of them.
+PAIR_SALTS = 32
 
 
 def pair_rows(
@@ -147,30 +99,21 @@ def pair_rows(
     left_cols: Sequence[str],
     right_cols: Sequence[str],
     chunk_rows: int = EXPANSION_CHUNK_ROWS,
-    split_rows: int = SPLIT_ROWS,
-    right_is_small: bool = False,
+    salts: int = PAIR_SALTS,
 ) -> DataFrame:
     """The multiset of joined rows ``on`` + ``left_cols`` + ``right_cols``, copies kept.
 
-    Equal to ``left.join(right, on).select(...)``, but each side is first counted per
-    distinct value combination, so copies never travel; a join key holding too many
-    counted rows (:func:`hot_keys`) is split over several tasks by salting the larger
-    side and copying the other; and each joined row is expanded back to its multiplicity
-    in chunks spread over tasks.  ``right_is_small`` says that the right side has few
-    distinct ``right_cols`` per key (for instance a short list of codes), so only the
-    left side needs examining for hot keys.
+    Equal to ``left.join(right, on).select(...)`` for a right side with few distinct
+    ``right_cols`` per key, such as a short list of codes.  Each side is first counted
+    per distinct value combination, so copies never travel; the left rows of every key
+    are dealt over ``salts`` sub-keys, to each of which the right rows are copied; and
+    each joined row is expanded back to its multiplicity in chunks spread over tasks.
     """
     on = list(on)
-    # NULL keys never join; dropping them up front keeps both uses of each counted side
-    # identical, so the hot-crash detection below reuses their shuffle.
-    keyed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
-    lc = left.where(keyed).groupBy(*on, *left_cols).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.where(keyed).groupBy(*on, *right_cols).agg(F.count(F.lit(1)).alias("_nr"))
-    # Hot crashes are measured in input rows; reading the counts from the counted sides
-    # lets the detection share their shuffle instead of scanning the inputs again.
-    hot = hot_keys(lc, None if right_is_small else rc, on, split_rows, weights=("_nl", "_nr"))
-    ls = _salted(lc, hot, on, left_cols, F.col("_split_left"))
-    rs = _salted(rc, hot, on, right_cols, ~F.col("_split_left"))
+    lc = left.groupBy(*on, *left_cols).agg(F.count(F.lit(1)).alias("_nl"))
+    rc = right.groupBy(*on, *right_cols).agg(F.count(F.lit(1)).alias("_nr"))
+    ls = lc.withColumn("_salt", F.pmod(F.xxhash64(*on, *left_cols), F.lit(salts)).cast("int"))
+    rs = rc.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     joined = ls.join(rs, [*on, "_salt"], "inner").select(
         *on, *left_cols, *right_cols, (F.col("_nl") * F.col("_nr")).alias("_n")
     )

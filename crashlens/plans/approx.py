@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.sketches import misra_gries
 
 # Relative standard deviation asked of HyperLogLog++; 1% keeps a 5% error far out in the tail.
 DISTINCT_RSD = 0.01
@@ -50,25 +49,25 @@ def approx_age_quantiles_by_severity(persons: DataFrame) -> DataFrame:
     )
 
 
-# Share of rows that makes a make frequent, and the sketch size used to find them.
+# Share of rows that makes a make frequent, and the items the sketch keeps track of.
 FREQUENT_SHARE = 0.01
-SKETCH_COUNTERS = 2_000
+TRACKED_MAKES = 10_000
 
 
 def approx_frequent_makes(
-    units: DataFrame, share: float = FREQUENT_SHARE, k: int = SKETCH_COUNTERS
+    units: DataFrame, share: float = FREQUENT_SHARE, tracked: int = TRACKED_MAKES
 ) -> DataFrame:
     """Makes holding at least ``share`` of all units rows, with estimated row counts.
 
-    The sketch undercounts by at most N/(k+1) and never overcounts; a make is reported
-    when its estimate reaches ``share - 1/(k+1)`` of N, so every make at or above the
-    share is reported and none below ``share - 1/(k+1)`` is.  N comes from a scalar subquery that
-    reads no columns.
+    One aggregation counts the rows and keeps a frequent-items sketch of bounded size;
+    its estimates are off by a few rows in ``tracked`` at most.  No more than 1 / share
+    makes can be that frequent, which bounds the list taken from the sketch.
     """
-    sketch = misra_gries(units, "VEH_MAKE_ID", k)
-    total = units.agg(F.count(F.lit(1))).scalar()
-    slack = 1.0 / (k + 1)
-    threshold = F.lit(share - slack) * total
-    return sketch.where(~F.col("is_total") & (F.col("estimate") >= threshold)).select(
-        F.col("value").alias("VEH_MAKE_ID"), F.col("estimate").cast("double").alias("unit_rows_estimate")
+    most = int(1 / share) + 1
+    top = F.expr(f"approx_top_k(VEH_MAKE_ID, {most}, {tracked}) FILTER (WHERE VEH_MAKE_ID IS NOT NULL)")
+    found = units.agg(F.count(F.lit(1)).alias("n"), top.alias("makes"))
+    return (
+        found.select("n", F.explode("makes").alias("m"))
+        .where(F.col("m.count") >= F.col("n") * F.lit(share))
+        .select(F.col("m.item").alias("VEH_MAKE_ID"), F.col("m.count").cast("double").alias("unit_rows_estimate"))
     )

@@ -19,7 +19,7 @@ from crashlens.functions.predicates import (
     has_valid_licence,
     is_non_numeric,
 )
-from crashlens.operators.joins import distinct_keys, fanout_count, pair_rows, semi_join_small
+from crashlens.operators.joins import distinct_keys, fanout_count, semi_join_small
 from crashlens.operators.topk import top_k
 from crashlens.plans.analyses import NON_NUMERIC_STATE_SQL, casualty_totals, speeding_charges, top_colours
 from crashlens.sources.tables import CRASH_TABLES
@@ -162,20 +162,18 @@ ADD_COLUMNS_SQL = "SELECT CRASH_ID, UNIT_NBR, TOT_INJRY_CNT + DEATH_CNT AS casua
 
 
 def inner_join(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every pair of a units row and a persons row of the same crash, copies kept.
+    """Persons joined to the rows of their own unit, copies kept.
 
-    Built from counted rows (see :func:`crashlens.operators.joins.pair_rows`) so the
-    pairs of a mass-casualty crash are generated by many tasks.
+    The unit is part of the key, so the result grows with the persons, also for a crash
+    with very many units and persons.
     """
-    return pair_rows(
-        units, persons.withColumnRenamed("UNIT_NBR", "PRSN_UNIT_NBR"), ["CRASH_ID"], ["UNIT_NBR"],
-        ["PRSN_UNIT_NBR", "PRSN_NBR"],
-    )
+    key = ["CRASH_ID", "UNIT_NBR"]
+    return units.select(*key, "VEH_MAKE_ID").join(persons.select(*key, "PRSN_NBR"), key)
 
 
 INNER_JOIN_SQL = """
-SELECT u.CRASH_ID, u.UNIT_NBR, p.UNIT_NBR AS PRSN_UNIT_NBR, p.PRSN_NBR
-FROM units u JOIN persons p ON u.CRASH_ID = p.CRASH_ID
+SELECT u.CRASH_ID, u.UNIT_NBR, u.VEH_MAKE_ID, p.PRSN_NBR
+FROM units u JOIN persons p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
 """
 
 

@@ -94,7 +94,8 @@ def person_key_conflicts(persons: DataFrame) -> DataFrame:
     severity vocabulary, so collecting it per key stays bounded and needs no extra
     distinct-aggregation stage).
     """
-    versions = persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Dealt by person key once, the rows need no further shuffle for either grouping.
+    versions = persons.repartition(*PERSON_KEY).groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(*PERSON_KEY)
         .agg(

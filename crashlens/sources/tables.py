@@ -87,11 +87,12 @@ def type_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 # Options for headered crash CSVs: all fields read as text (no inference pass), NULL as
-# an empty field, blanks kept, quotes doubled inside quoted fields, narratives may span lines.
+# an empty field, blanks kept, quotes doubled inside quoted fields.  One record a line lets
+# many tasks read a large file; pass multiLine=true for files whose fields hold line breaks.
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
-    "multiLine": "true",
+    "multiLine": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

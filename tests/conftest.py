@@ -1,17 +1,14 @@
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-CRASH_TABLES = ("units", "persons", "charges", "damages", "endorsements", "restrictions")
+from crash_rows import data_dir
 
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+# Spark's Python workers import the library too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
@@ -42,39 +39,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duck_rows(root: str, sql: str):
-    con = duckdb.connect()
-    for t in CRASH_TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        v = float(v) if v != v.to_integral_value() else int(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == int(v):
-            return int(v)
-        return round(v, 6)
-    return v
-
-
-def norm_rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, root: str, sql: str):
-    expected_cols, expected = duck_rows(root, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in expected_cols]
-    got = norm_rows(tuple(r) for r in df.collect())
-    want = norm_rows(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

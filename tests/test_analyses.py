@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from crash_rows import assert_same_rows, data_dir
 from crashlens import jobs
 from crashlens.plans import analyses
 

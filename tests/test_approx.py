@@ -5,9 +5,8 @@ import math
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from crash_rows import data_dir
 from crashlens import jobs
-from crashlens.operators.sketches import misra_gries
 from crashlens.sources.tables import CrashTables
 
 
@@ -67,19 +66,3 @@ def test_frequent_makes_report_every_heavy_make(spark, root):
             assert make not in reported
     for make, est in reported.items():
         assert abs(est - counts[make]) <= 0.001 * n
-
-
-def test_misra_gries_bound_on_skewed_rows(spark):
-    # Made-up values: one value holds a third of the rows, the rest are spread thin.
-    values = ["HOT"] * 3000 + [f"V{i % 700}" for i in range(6000)] + [None] * 50 + ["hot", "HOT "]
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
-    k = 20
-    got = {r.value: r.estimate for r in misra_gries(df, "v", k).collect() if not r.is_total}
-    total = [r.estimate for r in misra_gries(df, "v", k).collect() if r.is_total][0]
-    assert total == len(values)
-    exact = pd.Series([v for v in values if v is not None]).value_counts()
-    for value, c in exact.items():
-        est = got.get(value, 0)
-        assert est <= c
-        assert c - est <= len(values) / (k + 1)
-    assert "HOT" in got

@@ -87,7 +87,7 @@ def test_fanout_count_matches_counting_triples(spark, left, right, third):
     st.integers(1, 6),
     st.integers(1, 4),
 )
-def test_pair_rows_matches_plain_join(spark, left, right, split_rows, chunk_rows):
+def test_pair_rows_matches_plain_join(spark, left, right, salts, chunk_rows):
     from collections import Counter
 
     from crashlens.operators.joins import pair_rows
@@ -96,30 +96,6 @@ def test_pair_rows_matches_plain_join(spark, left, right, split_rows, chunk_rows
     l_df = spark.createDataFrame(left, "CRASH_ID long, a string")
     r_df = spark.createDataFrame(right, "CRASH_ID long, b string")
     got = Counter(tuple(r) for r in pair_rows(l_df, r_df, ["CRASH_ID"], ["a"], ["b"],
-                                              chunk_rows=chunk_rows, split_rows=split_rows).collect())
+                                              chunk_rows=chunk_rows, salts=salts).collect())
     want = Counter((c1, a, b) for c1, a in left for c2, b in right if c1 == c2)
     assert got == want
-
-
-@settings(max_examples=6, deadline=None)
-@given(
-    st.lists(st.one_of(st.none(), st.sampled_from(["M1", "M2", "M3", "M4", "M5", "M6", "M7"])), min_size=1,
-             max_size=300),
-    st.integers(1, 5),
-    st.integers(1, 6),
-)
-def test_misra_gries_bounds(spark, values, k, partitions):
-    from collections import Counter
-
-    from crashlens.operators.sketches import misra_gries
-
-    # Generated values with a heavy repeat rate and NULLs, spread over several partitions.
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(partitions)
-    rows = misra_gries(df, "v", k).collect()
-    estimates = {r.value: r.estimate for r in rows if not r.is_total}
-    assert [r.estimate for r in rows if r.is_total] == [len(values)]
-    exact = Counter(v for v in values if v is not None)
-    for value, count in exact.items():
-        est = estimates.get(value, 0)
-        assert est <= count
-        assert count - est <= len(values) / (k + 1)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from crashlens.functions.predicates import lenient_int, normalize_text
-from crashlens.operators.joins import expand_counts, fanout_count, hot_keys, pair_rows, semi_join_small
+from crashlens.operators.joins import expand_counts, fanout_count, pair_rows, semi_join_small
 from crashlens.operators.topk import rank_slice, top_k, top_per_group
 
 
@@ -26,23 +26,13 @@ def _brute_pairs(left, right):
     return Counter((lk, a, b) for (lk, a), (rk, b) in itertools.product(left, right) if lk == rk)
 
 
-@pytest.mark.parametrize("split_rows", [1, 3, 1_000_000])
-def test_pair_rows_equals_plain_join(spark, skewed, split_rows):
+@pytest.mark.parametrize("salts", [1, 3, 32])
+def test_pair_rows_equals_plain_join(spark, skewed, salts):
     left, right, l_df, r_df = skewed
-    pairs = pair_rows(l_df, r_df, ["CRASH_ID"], ["a"], ["b"], chunk_rows=97, split_rows=split_rows)
+    pairs = pair_rows(l_df, r_df, ["CRASH_ID"], ["a"], ["b"], chunk_rows=97, salts=salts)
     assert Counter(tuple(r) for r in pairs.collect()) == _brute_pairs(left, right)
 
 
-def test_hot_keys_are_split_on_the_larger_side(spark):
-    # Made-up counted rows: key 7 has many distinct rows on the left, key 8 on the right.
-    left = spark.createDataFrame([(7, f"a{i}") for i in range(40)] + [(8, "a")] + [(k, "a") for k in range(20, 40)],
-                                 "CRASH_ID long, a string")
-    right = spark.createDataFrame([(7, "b")] + [(8, f"b{i}") for i in range(30)] + [(k, "b") for k in range(20, 40)],
-                                  "CRASH_ID long, b string")
-    got = {r.CRASH_ID: (r._split_left, r._salts) for r in hot_keys(left, right, ["CRASH_ID"], split_rows=10).collect()}
-    assert got == {7: (True, 4), 8: (False, 3)}
-
-
 def test_fanout_count_equals_counting_pairs(spark, skewed):
     left, right, l_df, r_df = skewed
     got = {(r.a, r.b): r.n for r in fanout_count([(l_df, ["a"]), (r_df, ["b"])], ["CRASH_ID"], "n").collect()}
@@ -109,15 +99,3 @@ def test_fanout_plan_has_no_cartesian_product_or_python(spark, skewed):
     plan = out.getvalue()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_pair_rows_with_split_crashes_match_plain_join(spark):
-    from conftest import assert_same_rows, data_dir
-    from crashlens.plans.building_blocks import INNER_JOIN_SQL
-    from crashlens.sources.tables import CrashTables
-
-    root = data_dir("odd")
-    t = CrashTables(spark, root)
-    persons = t.persons.withColumnRenamed("UNIT_NBR", "PRSN_UNIT_NBR")
-    pairs = pair_rows(t.units, persons, ["CRASH_ID"], ["UNIT_NBR"], ["PRSN_UNIT_NBR", "PRSN_NBR"], split_rows=100)
-    assert_same_rows(pairs, root, INNER_JOIN_SQL)

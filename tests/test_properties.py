@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from crash_rows import data_dir
 from crashlens import jobs
 from crashlens.plans import analyses
 from crashlens.sources.tables import CrashTables

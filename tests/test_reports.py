@@ -2,9 +2,9 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from crash_rows import assert_same_rows, data_dir
 from crashlens import jobs
-from crashlens.plans import profiles, quality, safety, worded
+from crashlens.plans import patterns, profiles, quality, report, safety, worded
 
 CASES = [
     ("fatal_no_airbag_makes_by_crash", worded.FATAL_NO_AIRBAG_MAKES_BY_CRASH_SQL),
@@ -42,6 +42,10 @@ CASES = [
     ("persons_dedup", quality.PERSONS_DEDUP_SQL),
     ("person_key_conflicts", quality.PERSON_KEY_CONFLICTS_SQL),
     ("sentinel_profile", quality.SENTINEL_PROFILE_SQL),
+    ("contributing_factor_outcomes", patterns.CONTRIBUTING_FACTOR_OUTCOMES_SQL),
+    ("body_style_collisions", patterns.BODY_STYLE_COLLISIONS_SQL),
+    ("linked_crash_groups", patterns.LINKED_CRASH_GROUPS_SQL),
+    ("analysis_answers", report.ANALYSIS_ANSWERS_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import data_dir
+from crash_rows import data_dir
 from crashlens.plans.quality import load_profile
 from crashlens.sources.sink import store_and_reload, write_parquet
 from crashlens.sources.tables import CrashTables, csv_scan, read_crash_csv, table_schema

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from crash_rows import data_dir
 from crashlens.plans import analyses
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import aggregates, ingest, pairs
