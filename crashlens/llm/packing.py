@@ -32,7 +32,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Left-over windows one merging task lays end to end; each is at most WINDOW_TOKENS ids.
 MERGED_WINDOWS = 4096
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 ROWS_OUT = 4096
 
 PIECES = (
