@@ -34,7 +34,7 @@ BANDS, BAND_ROWS = 24, 5
 SURE_ABOVE, SURE_BELOW = 0.90, 0.70
 # Darts thrown together, about one for each word and DARTS_EACH for a text's signature;
 # bounds a worker's memory.
-DARTS_AT_ONCE, DARTS_EACH = 1_000_000, 2_000
+DARTS_AT_ONCE, DARTS_EACH = 400_000, 2_000
 
 SIGNATURE = T.StructType([
     T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType()),

@@ -32,8 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 # Left-over windows one merging task lays end to end; each is at most WINDOW_TOKENS ids.
 MERGED_WINDOWS = 4096
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-ROWS_OUT = 4096
+REMEMBERED_WORDS = 250_000
+ROWS_OUT = 1024
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
