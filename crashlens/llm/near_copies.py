@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.tables import BETWEEN_WORDS, free_name, read_table, text_or_empty, written
+from crashlens.llm.tables import BETWEEN_WORDS, read_table, text_or_empty, written
 from crashlens.operators.groups import connected
 
 SHINGLE_WORDS = 5
@@ -259,10 +259,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows with a NULL ``doc_id`` stay; of repeated rows one stays.
     """
     groups = near_copy_groups(docs).where(F.col("group_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
-    again = free_name(docs, "_row")
-    unique = F.coalesce(F.col("doc_id").cast("string"), F.uuid())
-    return kept.withColumn(again, unique).dropDuplicates([again]).drop(again)
+    kept = docs.join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id"]).where(F.col("doc_id").isNotNull())
+    return kept.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def documents_near_copies(spark: SparkSession, folder: str) -> DataFrame:
