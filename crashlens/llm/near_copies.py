@@ -172,23 +172,20 @@ def sketch_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-def _shingle_set(text: str) -> set[tuple[str, ...]]:
-    words = text.split("\0")
-    return {tuple(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
-
-
 @F.pandas_udf(T.DoubleType())
-def text_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Jaccard similarity of the sets of five-word runs of two word lists joined by NUL."""
+def word_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Jaccard similarity of the sets of five-word runs of two arrays of word hashes."""
     out = []
-    for a, b in zip(left, right):
-        x, y = _shingle_set(a), _shingle_set(b)
-        out.append(len(x & y) / len(x | y))
+    for pair in zip(left, right):
+        hashes, _ = _shingles(list(pair))
+        distinct = len(np.unique(hashes))
+        out.append((len(hashes) - distinct) / max(distinct, 1))
     return pd.Series(out, dtype="float64")
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text_or_empty(text)), BETWEEN_WORDS), lambda w: w != "")
+def _word_hashes(text: Column) -> Column:
+    words = F.filter(F.split(F.lower(text_or_empty(text)), BETWEEN_WORDS), lambda w: w != "")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _similar_pairs(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -211,13 +208,10 @@ def _similar_pairs(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     unsure = judged.where(F.col("estimate") < SURE_ABOVE).select("a", "b")
     needed = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(
-        docs.join(needed, "doc_id").select("doc_id", F.array_join(_words(F.col("text")), "\0").alias("words")),
-        "near-texts",
-    )
+    texts = written(docs.select("doc_id", "text").join(needed, "doc_id"), "near-texts")
     checked = (
         unsure.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-        .where(text_similarity("x", "y") >= MIN_SIMILARITY).select("a", "b")
+        .where(word_similarity(_word_hashes(F.col("x")), _word_hashes(F.col("y"))) >= MIN_SIMILARITY).select("a", "b")
     )
     return judged.where(F.col("estimate") >= SURE_ABOVE).select("a", "b").union(checked)
 
@@ -234,7 +228,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     hashed = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.unhex(F.md5(text_or_empty(F.col("text")).cast("binary"))).alias("text_key"),
-        word_signatures(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("s"),
+        word_signatures(_word_hashes(F.col("text"))).alias("s"),
     )
     signed = written(hashed.select("doc_id", "text_key", "s.*"), "signatures")
     known = signed.where(F.col("doc_id").isNotNull())

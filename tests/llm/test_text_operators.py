@@ -86,7 +86,8 @@ def test_near_copies_match_brute_force(spark):
             words[at] = "new" + str(i)
         texts[i] = " ".join(words)
     texts |= {90: "short one", 91: "short one", 92: "", 93: None}
-    sets = {i: near_copies._shingle_set("\0".join((t or "").split())) for i, t in texts.items()}
+    words = {i: (t or "").split() for i, t in texts.items()}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in words.items()}
     parent = {i: i for i in texts}
 
     def root(i):
