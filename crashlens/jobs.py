@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approx, building_blocks, patterns, profiles, quality, report, safety, worded
+from crashlens.plans import (
+    analyses, approx, building_blocks, cleaning, patterns, profiles, quality, report, safety, worded,
+)
 from crashlens.sources.sink import fresh_dir, store_and_reload
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
@@ -252,6 +254,11 @@ def persons_dedup(spark: SparkSession, root: str) -> DataFrame:
     return store_and_reload(deduped, fresh_dir(spark, "persons_dedup"))
 
 
+def clean_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean and quarantined rows of every extract and account for each input row."""
+    return cleaning.clean_extracts(_tables(spark, root), fresh_dir(spark, "clean_extracts"))
+
+
 def person_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Person keys that occur with more than one distinct set of values."""
     return quality.person_key_conflicts(_tables(spark, root).persons)

@@ -12,6 +12,7 @@ which folds itself into snapshots so reading the current result stays cheap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,18 +88,17 @@ class Changelog:
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
-    def _since(self, spark: SparkSession, upto: int, until: int | None = None) -> DataFrame:
-        """Snapshot ``upto`` (if any) and the micro-batches after it, with ``batch_id``."""
-        rows = spark.read.parquet(self._batches()).where(F.col("batch_id") > upto)
-        if until is not None:
-            rows = rows.where(F.col("batch_id") <= until)
-        rows = rows.select(*self.keys, *self.values, "batch_id")
-        if upto >= 0:
-            snap = spark.read.parquet(self._snapshot(upto)).select(
-                *self.keys, *self.values, F.lit(upto).alias("batch_id")
-            )
-            rows = snap.unionByName(rows)
-        return rows
+    def _since(self, spark: SparkSession, upto: int, until: int) -> DataFrame:
+        """Snapshot ``upto`` (if any) and the micro-batches after it, with ``batch_id``.
+
+        Only these folders are opened, however many micro-batches came before.
+        """
+        parts = [(self._snapshot(upto), upto)] if upto >= 0 else []
+        parts += [(f"{self._batches()}/batch_id={b}", b) for b in range(upto + 1, until + 1)]
+        rows = [
+            spark.read.parquet(path).select(*self.keys, *self.values, F.lit(b).alias("batch_id")) for path, b in parts
+        ]
+        return reduce(DataFrame.unionByName, rows)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: store the changed rows, compacting on schedule."""
@@ -111,17 +111,20 @@ class Changelog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current result: one row per key (empty, given a ``schema``, before any micro-batch)."""
-        if not any(n.startswith("batch_id=") for n in list_names(spark, self._batches())):
-            if self.schema is None:
-                raise FileNotFoundError(f"no micro-batch has been written to {self.root} yet")
-            return spark.createDataFrame([], self.schema)
         snapshots = sorted(
             (int(n.split("=", 1)[1]) for n in list_names(spark, f"{self.root}/snapshots") if n.startswith("upto=")),
             reverse=True,
         )
-        # A snapshot counts only once Spark has committed it completely.
+        # A snapshot or micro-batch counts only once Spark has committed it completely.
         upto = next((u for u in snapshots if path_exists(spark, f"{self._snapshot(u)}/_SUCCESS")), -1)
-        return self._fold(self._since(spark, upto))
+        until = upto
+        while path_exists(spark, f"{self._batches()}/batch_id={until + 1}/_SUCCESS"):
+            until += 1
+        if until < 0:
+            if self.schema is None:
+                raise FileNotFoundError(f"no micro-batch has been written to {self.root} yet")
+            return spark.createDataFrame([], self.schema)
+        return self._fold(self._since(spark, upto, until))
 
 
 def wait(query: StreamingQuery) -> StreamingQuery:

@@ -109,8 +109,16 @@ class IncrementalFanout:
         fields.append(T.StructField("bucket", T.IntegerType()))
         return T.StructType(fields)
 
-    def _read(self, spark: SparkSession, i: int, path: str, with_batch: bool) -> DataFrame:
-        return spark.read.schema(self._state_schema(i, with_batch)).parquet(path)
+    def _read(self, spark: SparkSession, i: int, path: str) -> DataFrame:
+        return spark.read.schema(self._state_schema(i, False)).parquet(path)
+
+    def _deltas(self, spark: SparkSession, i: int, after: int, upto: int) -> DataFrame:
+        """Stored counts of side ``i`` from the micro-batches after ``after`` up to ``upto``; opens no others."""
+        folder, schema = f"{self._side_dir(i)}/delta", self._state_schema(i, True)
+        paths = [f"{folder}/batch_id={b}" for b in range(after + 1, upto + 1)]
+        if not paths:
+            return spark.createDataFrame([], schema).drop("batch_id")
+        return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("batch_id")
 
     def _last_compaction(self, batch_id: int) -> int:
         """The latest micro-batch before ``batch_id`` whose state was compacted, or -1."""
@@ -120,13 +128,9 @@ class IncrementalFanout:
         """Stored per-crash counts of side ``i`` from micro-batches before ``batch_id``."""
         keys = [*self.on, *self.sides[i].keys]
         upto = self._last_compaction(batch_id)
-        deltas = (
-            self._read(spark, i, f"{self._side_dir(i)}/delta", True)
-            .where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id) & F.col("bucket").isin(*buckets))
-            .drop("batch_id")
-        )
+        deltas = self._deltas(spark, i, upto, batch_id - 1).where(F.col("bucket").isin(*buckets))
         if upto >= 0:
-            base = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}", False)
+            base = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}")
             deltas = base.where(F.col("bucket").isin(*buckets)).unionByName(deltas)
         return deltas.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
@@ -134,13 +138,9 @@ class IncrementalFanout:
         """Fold the deltas since the last compaction into a new base snapshot."""
         keys = [*self.on, *self.sides[i].keys]
         upto = batch_id - self.compact_every
-        parts = (
-            self._read(spark, i, f"{self._side_dir(i)}/delta", True)
-            .where((F.col("batch_id") > upto) & (F.col("batch_id") <= batch_id))
-            .drop("batch_id")
-        )
+        parts = self._deltas(spark, i, upto, batch_id)
         if upto >= 0:
-            parts = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}", False).unionByName(parts)
+            parts = self._read(spark, i, f"{self._side_dir(i)}/base/upto={upto}").unionByName(parts)
         (
             parts.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
             .write.mode("overwrite").partitionBy("bucket")
@@ -177,7 +177,7 @@ class IncrementalFanout:
                     .partitionBy("bucket")
                     .parquet(path)
                 )
-                deltas.append(self._read(spark, i, path, False))
+                deltas.append(self._read(spark, i, path))
                 if side.keys:
                     self._key_counts(i).write(deltas[i].groupBy(*side.keys).agg(F.sum("n").alias("n")), batch_id)
             touched = reduce(DataFrame.unionByName, [d.select(*self.on, "bucket") for d in deltas]).distinct()

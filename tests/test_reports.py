@@ -4,7 +4,7 @@ import pytest
 
 from crash_rows import assert_same_rows, data_dir
 from crashlens import jobs
-from crashlens.plans import patterns, profiles, quality, report, safety, worded
+from crashlens.plans import cleaning, patterns, profiles, quality, report, safety, worded
 
 CASES = [
     ("fatal_no_airbag_makes_by_crash", worded.FATAL_NO_AIRBAG_MAKES_BY_CRASH_SQL),
@@ -37,6 +37,7 @@ CASES = [
     ("vin_repeat_crashes", profiles.VIN_REPEAT_CRASHES_SQL),
     ("charge_text_counts_normalized", profiles.CHARGE_TEXT_COUNTS_NORMALIZED_SQL),
     ("no_damage_property_crashes", profiles.NO_DAMAGE_PROPERTY_CRASHES_SQL),
+    ("clean_extracts", cleaning.CLEAN_EXTRACTS_SQL),
     ("orphan_crash_rows", quality.ORPHAN_CRASH_ROWS_SQL),
     ("crashes_without_persons", quality.CRASHES_WITHOUT_PERSONS_SQL),
     ("persons_dedup", quality.PERSONS_DEDUP_SQL),

@@ -8,7 +8,7 @@ import pytest
 from crash_rows import data_dir
 from crashlens.plans import analyses
 from crashlens.sources.tables import CrashTables
-from crashlens.streaming import aggregates, ingest, pairs
+from crashlens.streaming import aggregates, alerts, ingest, pairs
 from crashlens.streaming.common import Changelog, wait
 from crashlens.streaming.incremental import (
     alcohol_crash_zips_result,
@@ -73,6 +73,19 @@ def test_male_fatality_crashes_equal_batch(spark, tables):
     assert _rows(got) == _rows(analyses.multi_male_fatality_crashes(tables.persons))
 
 
+def test_fanout_alerts_equal_batch_and_come_before_the_end(spark, tables):
+    work = _run_in_deliveries(
+        tables, ["units", "persons"],
+        lambda w: alerts.start_crash_fanout_alerts(
+            spark, f"{w}/source/units", f"{w}/source/persons", f"{w}/out", f"{w}/ck", min_pairs=3, max_files_per_trigger=1
+        ),
+    )
+    want = _rows(alerts.crash_fanout(tables.units, tables.persons, 3))
+    assert want and _rows(alerts.crash_fanout_alerts_result(spark, f"{work}/out")) == want
+    emitted = spark.read.parquet(f"{work}/out/batches").groupBy("batch_id").count().where("count > 0")
+    assert emitted.count() > 1
+
+
 def test_hit_and_run_pairs_equal_batch(spark, tables):
     work = _run_in_deliveries(
         tables, ["units", "persons"],
@@ -137,6 +150,9 @@ def test_changelog_folds_snapshots_and_replays(spark):
     spark.createDataFrame([("a", 100)], "k string, v long").write.parquet(f"{root}/latest/snapshots/upto=5")
     os.remove(f"{root}/latest/snapshots/upto=5/_SUCCESS")
     assert _rows(latest.read(spark)) == _rows(spark.createDataFrame([("a", 3), ("b", 7), ("c", 4), (None, 5)], "k string, v long"))
+    # Only the snapshot and the micro-batch after it are opened.
+    opened = {name.split("/latest/")[1].rsplit("/", 1)[0] for name in latest.read(spark).inputFiles()}
+    assert opened == {"snapshots/upto=3", "batches/batch_id=4"}
     assert _rows(summed.read(spark)) == _rows(spark.createDataFrame([("a", 4), ("b", 9), ("c", 13), (None, 5)], "k string, v long"))
 
 
