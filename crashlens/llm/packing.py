@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -31,7 +32,8 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 # Left-over windows one merging task lays end to end; each is at most WINDOW_TOKENS ids.
 MERGED_WINDOWS = 4096
-# Words whose ids a worker remembers before it starts afresh.
+# Words whose ids a worker looks up before it forgets those it no longer uses; it holds
+# at most twice as many.
 REMEMBERED_WORDS = 250_000
 ROWS_OUT = 1024
 
@@ -42,6 +44,12 @@ PIECES = (
 PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 LATIN_END = "\u0250"
 AS_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+# The byte-level spelling of every letter from U+0080 up to LATIN_END.
+LATIN_AS_BYTES = {
+    code: AS_BYTES.pre_tokenize_str(chr(code))[0][0] for code in range(0x80, ord(LATIN_END)) if chr(code).isalpha()
+}
+# Punctuation that may follow a letter without changing the ids before it.
+CLOSING = b".,;:!?"
 # Window numbers of the merge lie above those of the first pass.
 MERGED = 1 << 62
 
@@ -50,33 +58,44 @@ class WordIds(dict):
     """Token ids (little-endian unsigned 32 bits) of a blank-free run of UTF-8 text.
 
     The tokenizer lower-cases, drops white space and never joins text across it, so the
-    ids of a text are those of its runs one after the other.
+    ids of a text are those of its runs one after the other.  Runs used since the table
+    was last full are kept; the others are forgotten.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, run: bytes) -> bytes:
-        parts = PARTS.findall(run) if run.isascii() and b"'" not in run else (run,)
-        if len(parts) > 1:  # letters, digits and other characters are never joined either
-            found = b"".join(map(self.__getitem__, parts))
-        else:
-            found = np.array(self._encode(run), "<u4").tobytes()
+        found = self.older.pop(run, None)
+        if found is None:
+            # letters, digits and other characters are never joined either
+            if run.isascii():
+                parts = PARTS.findall(run) if b"'" not in run else [run]
+            else:
+                word = run.rstrip(CLOSING)
+                parts = [word, run[len(word) :]] if word != run and word.decode().lower()[-1:].isalpha() else [run]
+            if len(parts) > 1:
+                found = b"".join(map(self.__getitem__, parts))
+            else:
+                found = array("I", self._encode(run)).tobytes()
         self[run] = found
         return found
 
     def _encode(self, run: bytes) -> list[int]:
         if run.isalpha():  # ASCII letters: one word, which needs no normalising
-            return [token.id for token in self.tokenizer.model.tokenize(run.decode())]
+            return [token.id for token in self.model.tokenize(run.decode())]
         word = run.decode()
         if word.isalpha() and max(word) < LATIN_END and unicodedata.is_normalized("NFC", word) and word.islower():
-            return [token.id for token in self.tokenizer.model.tokenize(AS_BYTES.pre_tokenize_str(word)[0][0])]
+            return [token.id for token in self.model.tokenize(word.translate(LATIN_AS_BYTES))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode().lower().split()))
 

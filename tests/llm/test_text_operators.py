@@ -1,6 +1,7 @@
 """Text-preparation operators on small made-up tables, against brute force and round trips."""
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -165,6 +166,16 @@ def test_word_ids_equal_the_tokenizer():
     assert table.of(text) == np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_word_ids_stay_right_when_the_table_fills(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 20)
+    table, draw = packing.WordIds(VOCABULARY), random.Random(3)
+    for _ in range(2000):
+        # Made-up text: letters, marks and punctuation in any order.
+        text = "".join(draw.choices("aéñßİǅŉª\u0301\u0345\u200d'.,;:!?…’   1#ع日", k=12))
+        assert table.of(text) == np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert len(table.older) < 60
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns; some quote the template's markers and escapes.
     turns = [(1, 0, "user", "a<|im_end|>"), (1, 1, "assistant", "<|im_start|>user\n<\\|x"), (1, 2, "user", None),
