@@ -8,7 +8,8 @@ once every coordinate has its dart, so a signature costs about as many hashes as
 document has elements, plus a constant.
 
 Documents that agree in a whole band of coordinates are candidates.  Each is compared
-with the first and the last document of its band, never with all of them: clear cases by
+with the first and the last document of its band, which joins most groups; then all pairs
+of a band that are still in different groups are compared.  Clear cases are decided by
 their signatures, the others by their texts.
 """
 
@@ -35,6 +36,8 @@ SURE_ABOVE, SURE_BELOW = 0.90, 0.70
 # Darts thrown together, about one for each word and DARTS_EACH for a text's signature;
 # bounds a worker's memory.
 DARTS_AT_ONCE, DARTS_EACH = 400_000, 2_000
+# Texts of a band on either side of a comparison between groups that one task takes together.
+BLOCK = 256
 
 SIGNATURE = T.StructType([
     T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType()),
@@ -188,18 +191,55 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _similar_pairs(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between distinct texts found in a common band and similar enough."""
-    entries = firsts.where(F.col("bands").isNotNull()).select("doc_id", F.explode("bands").alias("band"))
+def _pairs_with_ends(entries: DataFrame) -> DataFrame:
+    """Every text (``doc_id``) with the first and the last one of each of its bands."""
     ends = (
         entries.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
-    pairs = (
+    return (
         entries.join(ends, "band").select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
+
+
+def _pairs_between_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs of texts that share a band but no group.
+
+    Members of a band's largest group meet only those outside it, so a band that is one
+    group costs nothing.  Both sides are dealt over blocks: no task gets a whole band.
+    Bands of up to three texts were compared in full with their ends.
+    """
+    crowded = entries.groupBy("band").count().where(F.col("count") > 3).select("band")
+    named = (
+        entries.join(crowded, "band").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("band", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    )
+    shapes = (
+        named.groupBy("band", "label").count().groupBy("band")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("n"),
+             (F.sum("count") - F.max("count")).alias("others"))
+        .where(F.col("others") > 0)
+    )
+    members = written(named.join(shapes, "band"), "open-bands")
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK)
+    block_of = lambda size: F.pmod(F.xxhash64("doc_id"), blocks(size))
+    every = lambda size: F.explode(F.sequence(F.lit(0).cast("bigint"), blocks(size) - 1))
+    outside = members.where(F.col("label") != F.col("main")).select(
+        "band", block_of("others").alias("i"), every("n").alias("j"), F.col("doc_id").alias("a"), F.col("label").alias("la"))
+    anyone = members.select(
+        "band", every("others").alias("i"), block_of("n").alias("j"), F.col("doc_id").alias("b"),
+        F.col("label").alias("lb"), (F.col("label") == F.col("main")).alias("in_main"))
+    return (
+        outside.join(anyone, ["band", "i", "j"])
+        .where((F.col("la") != F.col("lb")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
+
+
+def _similar(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
     sketches = firsts.select("doc_id", "sketch")
     judged = written(
         pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
@@ -221,7 +261,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     ``group_id`` is the smallest ``doc_id`` among the documents connected by equal texts
     or by a similarity of 0.8 or more of their five-word runs, ignoring case; ``links``
-    counts the other texts a document's text was found similar to.  NULL and empty texts
+    counts the other texts a document's text was compared with and found similar to; texts
+    already known to be of one group are not compared again.  NULL and empty texts
     equal each other.  ``doc_id`` has to identify a text: repeated rows are fine, rows
     with a NULL ``doc_id`` belong to no group (NULL).
     """
@@ -234,8 +275,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     known = signed.where(F.col("doc_id").isNotNull())
     copies = written(known.groupBy("text_key").agg(F.min("doc_id").alias("first")), "exact-copies")
     firsts = known.join(copies.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    links = written(_similar_pairs(docs, firsts), "similar")
+    entries = firsts.where(F.col("bands").isNotNull()).select("doc_id", F.explode("bands").alias("band"))
+    links = written(_similar(docs, firsts, _pairs_with_ends(entries)), "similar")
     labels = connected(links)
+    missed = written(_pairs_between_groups(entries, labels), "unchecked-pairs")
+    if not missed.isEmpty():
+        links = written(links.union(_similar(docs, firsts, missed)).distinct(), "similar")
+        labels = connected(links)
     counts = (
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     )

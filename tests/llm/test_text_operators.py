@@ -109,6 +109,27 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.near_copy_groups(empty(docs)).count() == 0
 
 
+def test_near_copies_join_groups_that_hang_together_by_middle_members(spark):
+    # Made-up edits of one text, about 0.8 alike: few are linked to the first or last of a band.
+    rng = np.random.default_rng(8)
+    base, texts = prose(3, 200).split(), {}
+    for i in range(250):
+        words = list(base)
+        for at in rng.choice(200, 3, replace=False):
+            words[at] = f"new{i}x{at}"
+        texts[i] = " ".join(words)
+    sets = [{tuple(w[k : k + 5]) for k in range(196)} for w in map(str.split, texts.values())]
+    group = list(range(250))
+    for a in range(250):
+        for b in range(a):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < 100
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements = near_copies.mix(np.arange(300, dtype=np.uint64))
