@@ -2,8 +2,8 @@
 
 Repetitive text compresses to a small fraction of its size, random strings hardly at
 all.  Both limits depend on length, because a short text gives the compressor little to
-reuse.  The ratio is taken over the whole document and over fixed chunks of it, so that
-a repetitive half cannot hide behind an ordinary one.
+reuse.  The ratio is taken over the whole document and over each chunk of it, the shorter
+last one included, so that a repetitive part cannot hide behind an ordinary one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ BANDS = (
     (float("inf"), 0.25, 0.75),
 )
 CHUNK_BYTES = 4_096
-MAX_BAD_CHUNKS = 0.25
+MAX_BAD_CHUNKS = 0.25  # share of the text's bytes
 LEVEL = 3
 
 MIN_WORDS = 50
@@ -86,9 +86,9 @@ def measure(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     n_repeat = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_PERCENT * len(words)
     packed = len(packer.compress(data))
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not in_band(CHUNK_BYTES, len(packer.compress(data[i : i + CHUNK_BYTES]))) for i in chunks)
-    bad_share = bad / len(chunks) if len(chunks) else 0.0
+    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    bad = sum(len(chunk) for chunk in chunks if not in_band(len(chunk), len(packer.compress(chunk))))
+    bad_share = bad / len(data) if data else 0.0
     kept = not base_failed and in_band(len(data), packed) and bad_share <= MAX_BAD_CHUNKS
     return (
         len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), dup_lines, n_repeat,

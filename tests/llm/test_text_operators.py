@@ -66,6 +66,16 @@ def test_quality_keeps_prose_and_rejects_noise(spark, odd_docs):
     assert compression.keep_good_documents(empty(odd_docs)).count() == 0
 
 
+def test_quality_judges_the_end_of_a_text():
+    # Made-up text: two chunks of random syllables, then one line again and again.
+    packer = compression.zstandard.ZstdCompressor(level=compression.LEVEL)
+    good = prose(1, 3000)
+    tail = ("the same line of words once more\n" * 200)[:4000]
+    measured = compression.measure(good[:8192] + tail, packer)
+    assert measured[6] == pytest.approx(4000 / 12192) and not measured[7] and not measured[8]
+    assert compression.measure(good[:12192], packer)[8]
+
+
 def test_site_lines_drop_only_frequent_lines_of_the_site(spark, odd_docs):
     menu = "home | about"
     rows = [(i, f"{prose(i, 9)}\n{menu}\n\nend {i}", "a") for i in range(40)]
