@@ -14,7 +14,10 @@ from crashlens.llm.tables import free_name, join_per_key, read_table, text_or_em
 
 MAX_PAGE_SHARE = 0.02
 # A line on fewer pages than this says nothing about the site, however small the site is.
-MIN_PAGES = 10
+MIN_PAGES = 4
+# On fewer pages than this a line may exceed the share by chance, so the lower bound of its
+# share (Wilson's, at DEVIATIONS standard deviations) has to exceed it too.
+SURE_PAGES, DEVIATIONS = 10, 1.96
 
 
 def _lines(text: Column) -> Column:
@@ -26,6 +29,13 @@ def _line_keys(text: Column) -> Column:
     return F.transform(_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def _least_share(pages: Column, of: Column) -> Column:
+    """Lower confidence bound of the share ``pages`` / ``of``."""
+    z2 = DEVIATIONS**2
+    spread = DEVIATIONS * F.sqrt(pages * (of - pages) / of + z2 / 4)
+    return (pages + z2 / 2 - spread) / (of + z2)
+
+
 def boilerplate_lines(
     pages: DataFrame, site: str, max_share: float = MAX_PAGE_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -47,6 +57,7 @@ def boilerplate_lines(
     return (
         counts.join(totals, counts["key"].eqNullSafe(totals["key"]))
         .where(F.col("pages") > F.col("site_pages") * F.lit(max_share))
+        .where((F.col("pages") >= SURE_PAGES) | (_least_share(F.col("pages"), F.col("site_pages")) > max_share))
         .groupBy(counts["key"]).agg(F.collect_list("line").alias("lines"))
     )
 

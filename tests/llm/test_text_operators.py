@@ -88,6 +88,14 @@ def test_site_lines_drop_only_frequent_lines_of_the_site(spark, odd_docs):
     assert site_lines.drop_boilerplate(empty(odd_docs)).count() == 0
 
 
+def test_site_lines_drop_the_footer_of_a_small_site(spark):
+    rows = [(i, f"{prose(i, 9)}\nfooter", "small") for i in range(9)]
+    rows += [(100 + i, f"{prose(i, 9)}\n{'by chance' if i < 4 else i}", "large") for i in range(190)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(docs).collect()}
+    assert got == {i: prose(i, 9) if site == "small" else text for i, text, site in rows}
+
+
 def test_near_copies_match_brute_force(spark):
     rng = np.random.default_rng(3)
     texts = {i: prose(i) for i in range(25)}
