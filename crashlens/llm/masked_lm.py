@@ -25,9 +25,8 @@ GROUPS, MEMBERS = 32, 32
 SYMBOLS = GROUPS * MEMBERS
 SIDE = 2  # words seen to the left and to the right
 WIDTH, HIDDEN = 12, 24
-ROUNDS = 3
-# One position in this many is a training target; each round takes other positions.
-STRIDE = 8
+# Each round trains on one position in this many, always others: together they take every word.
+ROUNDS = 8
 BLOCK_TOKENS = 400_000
 BATCH = 2_048
 RATE = 0.01
@@ -142,16 +141,21 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
         yield block
 
 
-def trained_weights(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
+def targets_of(place: np.ndarray, turn: int) -> np.ndarray:
+    """The positions that round ``turn`` is trained on."""
+    return place[turn::ROUNDS]
+
+
+def trained_weights(texts: DataFrame) -> np.ndarray:
     """Weights fitted to all rows of ``texts`` (``symbols``)."""
     flat = first_weights()
-    for turn in range(rounds):
+    for turn in range(ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(flat)
 
         def improve(batches: Iterator[pd.DataFrame], turn: int = turn, shared=shared) -> Iterator[pd.DataFrame]:
             for i, block in enumerate(_blocks(batches)):
                 padded, place, _ = with_context(block)
-                targets = place[turn % STRIDE :: STRIDE]
+                targets = targets_of(place, turn)
                 if len(targets):
                     yield pd.DataFrame({"weights": [train(shared.value, padded, targets, i)], "n": [len(targets)]})
 

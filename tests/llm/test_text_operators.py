@@ -277,6 +277,12 @@ def test_masked_model_learns_word_order():
     assert likely > -0.5 > -1.5 > salad.mean()
 
 
+def test_masked_model_is_trained_on_every_word():
+    place = np.arange(1003)
+    rounds = [masked_lm.targets_of(place, turn) for turn in range(masked_lm.ROUNDS)]
+    assert sorted(np.concatenate(rounds)) == list(place)
+
+
 def test_masked_scores_of_odd_documents(spark, odd_docs):
     scored = masked_lm.score_documents(odd_docs).toPandas()
     assert len(scored) == odd_docs.count() and (scored.log_likelihood[scored.n_words > 0] < 0).all()
