@@ -1,8 +1,10 @@
 """Document scores by masked pseudo-likelihood.
 
-A small network sees the words on both sides of a position and predicts the word that
-belongs there.  The sum of the log-probabilities it gives a document's words is the
-document's score: fluent text scores high, word salad and noise score low.
+A small network sees the words on both sides of a position and predicts the class of the
+word that belongs there.  A word's share of its class comes from a table that counts every
+word of the corpus.  Both together give the word's probability, and the sum of their
+logarithms over a document's words is its score: fluent text scores high, word salad,
+noise and invented words score low.
 
 The network is trained on the whole corpus by local steps: in every round each block of
 documents improves its own copy of the weights, and the copies are averaged.
@@ -14,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.llm.tables import BETWEEN_WORDS, read_table, text_or_empty, written
 
-# Words are hashed into GROUPS x MEMBERS symbols; symbol 0 stands outside the text.
+# Words are hashed into GROUPS x MEMBERS classes, or symbols; symbol 0 stands outside the text.
 GROUPS, MEMBERS = 32, 32
 SYMBOLS = GROUPS * MEMBERS
 SIDE = 2  # words seen to the left and to the right
@@ -31,6 +33,9 @@ BLOCK_TOKENS = 400_000
 BATCH = 2_048
 RATE = 0.01
 SCORED_AT_ONCE = 65_536
+# Words that make up at least one in this many of all words are looked up in every task;
+# there are at most as many of them.  The others are too rare to burden one task.
+COMMON = 10_000
 
 SHAPES = {
     "embed": (SYMBOLS, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
@@ -169,11 +174,38 @@ def trained_weights(texts: DataFrame) -> np.ndarray:
     return flat
 
 
+def _symbol(word: Column) -> Column:
+    return (F.pmod(word, F.lit(SYMBOLS - 1)) + 1).cast("smallint")
+
+
 def symbols_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the words of its text as symbols from 1 to ``SYMBOLS`` - 1."""
+    """``doc_id``, a number for the ``row``, its text's ``words`` as hashes and as symbols from 1."""
     words = F.filter(F.split(F.lower(text_or_empty(F.col("text"))), BETWEEN_WORDS), lambda w: w != "")
-    symbol = lambda w: (F.pmod(F.xxhash64(w), F.lit(SYMBOLS - 1)) + 1).cast("smallint")
-    return docs.select("doc_id", F.transform(words, symbol).alias("symbols"))
+    hashed = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    return hashed.select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), "words", F.transform("words", _symbol).alias("symbols")
+    )
+
+
+def word_shares(texts: DataFrame) -> DataFrame:
+    """Per distinct ``word`` of ``texts`` its count ``n`` and the logarithm of its share of its symbol."""
+    counts = written(texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "words")
+    counts = counts.withColumn("symbol", _symbol(F.col("word")))
+    totals = counts.groupBy("symbol").agg(F.sum("n").alias("total"))
+    shares = counts.join(F.broadcast(totals), "symbol").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
+    return written(shares, "word-shares")
+
+
+def share_sums(texts: DataFrame) -> DataFrame:
+    """Per ``row`` of ``texts`` with words the sum of their log-shares (``shares``)."""
+    shares = word_shares(texts)
+    least = (shares.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = F.broadcast(shares.where(F.col("n") >= least).select("word", "share"))
+    rare = shares.where(F.col("n") < least).select("word", "share")
+    words = texts.select("row", F.explode("words").alias("word"))
+    sums = lambda found: found.groupBy("row").agg(F.sum("share").alias("shares"))
+    both = sums(words.join(common, "word")).union(sums(words.join(common, "word", "left_anti").join(rare, "word")))
+    return both.groupBy("row").agg(F.sum("shares").alias("shares"))
 
 
 SCORES = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
@@ -198,7 +230,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             at = upto
         return pd.DataFrame({"n_words": sizes, "log_likelihood": sums})
 
-    scored = texts.select("doc_id", score("symbols").alias("s")).select("doc_id", "s.*")
+    scored = (
+        texts.select("doc_id", "row", score("symbols").alias("s")).join(share_sums(texts), "row", "left")
+        .select("doc_id", "s.n_words", (F.col("s.log_likelihood") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
+    )
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 

@@ -283,6 +283,17 @@ def test_masked_model_is_trained_on_every_word():
     assert sorted(np.concatenate(rounds)) == list(place)
 
 
+def test_masked_scores_tell_a_rare_word_from_a_common_one_of_its_class(spark):
+    # Made-up words; the second one is of the same class as the first.
+    words = spark.range(20_000).select(F.concat(F.lit("w"), "id").alias("w"))
+    classes = words.select("w", F.pmod(F.xxhash64("w"), F.lit(masked_lm.SYMBOLS - 1)).alias("c"))
+    common, rare = (r.w for r in classes.where(F.col("c") == 7).orderBy("w").limit(2).collect())
+    rows = [(i, f"one two {common} three four") for i in range(50)] + [(50, f"one two {rare} three four")]
+    scored = masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    likely = scored.set_index("doc_id").log_likelihood
+    assert likely[0] - likely[50] == pytest.approx(np.log(50), abs=0.01)
+
+
 def test_masked_scores_of_odd_documents(spark, odd_docs):
     scored = masked_lm.score_documents(odd_docs).toPandas()
     assert len(scored) == odd_docs.count() and (scored.log_likelihood[scored.n_words > 0] < 0).all()
