@@ -36,9 +36,14 @@ def subset_masks(seed: int = 1) -> list[list[int]]:
 
 
 def distinct_terms(text: Column) -> Column:
-    """Hashes of the distinct lower-cased letter runs of a text."""
-    words = F.array_distinct(F.split(F.lower(text_or_empty(text)), r"[^\p{L}]+"))
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    """Hashes of the distinct lower-cased letter runs and digit runs of a text.
+
+    A text of other characters alone is one term; an empty one has none.
+    """
+    whole = F.lower(text_or_empty(text))
+    runs = F.array_distinct(F.regexp_extract_all(whole, F.lit(r"(\p{L}+|\p{N}+)"), F.lit(1)))
+    terms = _named(runs, lambda r: F.when((F.size(r) == 0) & (whole != ""), F.array(whole)).otherwise(r))
+    return F.transform(terms, lambda t: F.xxhash64(t))
 
 
 def _map_word(term: Column) -> Column:

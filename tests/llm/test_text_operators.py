@@ -243,6 +243,15 @@ def test_fingerprints_follow_terms(spark, odd_docs):
     assert fingerprints.fingerprints(empty(docs), {"f": "text"}).count() == 0
 
 
+def test_fingerprints_tell_texts_without_letters_apart(spark):
+    rows = [(1, "10 20 30 40", "51 62 73 84"), (2, "+-+-+", "=/=/="), (3, "7", "...")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    marked = fingerprints.fingerprints(docs, {"f": "text", "o": "other"})
+    got = marked.select(fingerprints.likeness(F.col("f"), F.col("o")).alias("far"),
+                        fingerprints.likeness(F.col("f"), F.col("f")).alias("same")).collect()
+    assert all(r.far < 0.5 and r.same == 1 for r in got)
+
+
 def test_url_rules_equal_trying_every_rule(spark):
     urls = ["http://example.net/en/1", "https://a.example.net/de/", "http://NET", "http://x.net/", "http://badnet/",
             "http://b.example.com/de/x?q", "http://casino-win.example.com/en/", "http://my.org/fr/a", "no scheme", None, "",
