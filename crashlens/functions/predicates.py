@@ -65,24 +65,30 @@ def alcohol_factor(words: Iterable[str] = ALCOHOL_WORDS) -> Column:
     return contains_any(CONTRIBUTING_FACTOR_COLUMNS, words)
 
 
-def lenient_int(c: Column | str) -> Column:
+# Whole-number codes: digits with an optional sign.  A code may end in a fraction, which
+# is dropped when reading it; only some questions take '98.' for a number too.
+CODE_READ_AS_INT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+CODE_NAMED_BY_INT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
+def lenient_int(c: Column | str, pattern: str = CODE_READ_AS_INT) -> Column:
     """Read a code leniently as a 32-bit integer; NULL for anything else.
 
     After trimming blanks, an optional sign and digits, optionally followed by '.' and
-    digits, is a whole number whose fraction is dropped: ' 98 ' and '98.0' give 98.
-    '1e2', '0x10', '.5', 'TX' and values outside 32 bits give NULL, without failing
-    under ANSI mode.
+    any number of digits, is a whole number whose fraction is dropped: ' 98 ', '98.0' and
+    '98.' give 98.  '1e2', '0x10', '.5', 'TX' and values outside 32 bits give NULL,
+    without failing under ANSI mode.
     """
     t = F.trim(col(c))
-    return F.when(
-        t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"),
-        F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("int"),
-    )
+    return F.when(t.rlike(pattern), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("int"))
 
 
 def is_non_numeric(c: Column | str) -> Column:
-    """True for codes that do not read as integers, NULL included."""
-    return lenient_int(c).isNull()
+    """True for codes that are not integers, NULL included.
+
+    Stricter than :func:`lenient_int`: a '.' needs digits after it, so '98.' stays a text.
+    """
+    return lenient_int(c, CODE_NAMED_BY_INT).isNull()
 
 
 def above_damage_bound(c: Column | str, bound: str = DAMAGE_LEVEL_BOUND) -> Column:

@@ -403,7 +403,7 @@ def add_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inner_join(spark: SparkSession, root: str) -> DataFrame:
-    """Every pair of a units row and a persons row of the same crash, copies kept."""
+    """Persons joined to the units rows of their own unit, copies kept."""
     t = _tables(spark, root)
     return building_blocks.inner_join(t.units, t.persons)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import (
+    CONTRIBUTING_FACTOR_COLUMNS,
     EXCLUDED_BODY_STYLES,
     UNAVAILABLE_ETHNICITIES,
     above_damage_bound,
@@ -423,6 +424,21 @@ ANALYSES = {
     "speeding_makes": (speeding_makes, ("units", "persons", "charges")),
 }
 
+# Columns that each analysis reads, beside CRASH_ID.  multi_male_fatality_crashes is missing:
+# it compares whole persons rows to find repeated ones, so it needs every column.
+ANALYSIS_COLUMNS = {
+    "two_wheeler_vins": ("VEH_BODY_STYL_ID", "VIN"),
+    "fatal_no_airbag_makes": ("VEH_MAKE_ID", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_AIRBAG_ID"),
+    "licensed_hit_and_run": ("VEH_HNR_FL", "VIN", "DRVR_LIC_TYPE_ID"),
+    "top_non_female_state": ("PRSN_GNDR_ID", "DRVR_LIC_STATE_ID"),
+    "casualty_makes_3_to_5": ("VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT"),
+    "top_ethnicity_by_body_style": ("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
+    "alcohol_crash_zips": (*CONTRIBUTING_FACTOR_COLUMNS, "DRVR_ZIP"),
+    "insured_high_damage_crashes": (
+        "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "DAMAGED_PROPERTY"),
+    "speeding_makes": ("VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "DRVR_LIC_TYPE_ID", "CHARGE"),
+}
+
 # Analyses whose answer is the number of output rows; the others answer with a column.
 COUNT_ANSWERS = (
     "multi_male_fatality_crashes",

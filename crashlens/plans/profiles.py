@@ -159,7 +159,7 @@ def lenient_state_code_cast(units: DataFrame) -> DataFrame:
 
 LENIENT_STATE_CODE_CAST_SQL = """
 SELECT VEH_LIC_STATE_ID,
-       CASE WHEN regexp_matches(trim(VEH_LIC_STATE_ID), '^[+-]?[0-9]+(\\.[0-9]+)?$')
+       CASE WHEN regexp_matches(trim(VEH_LIC_STATE_ID), '^[+-]?[0-9]+(\\.[0-9]*)?$')
             THEN TRY_CAST(regexp_extract(trim(VEH_LIC_STATE_ID), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS state_code,
        count(*) AS unit_rows
 FROM units GROUP BY VEH_LIC_STATE_ID

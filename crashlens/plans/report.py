@@ -2,7 +2,7 @@
 
 Each chosen analysis is computed once and written to ``<output root>/<analysis>`` as
 Parquet; the job returns one ``(analysis, row_count)`` row per analysis.  Extracts that
-several analyses share are read once and kept on the executors' disks meanwhile.
+several analyses share are read once; the columns in use are kept on the executors' disks meanwhile.
 
 A restartable run marks each analysis complete only after its folder is fully
 written, by a marker file holding the row count under ``<output root>/_complete``.  A
@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.plans.analyses import ANALYSES, COUNT_ANSWERS
+from crashlens.plans.analyses import ANALYSES, ANALYSIS_COLUMNS, COUNT_ANSWERS
 from crashlens.sources.sink import (
     WRITE_MODES,
     path_exists,
@@ -48,14 +48,24 @@ def check_analysis_names(names: Sequence[str] | None) -> list[str]:
     return chosen
 
 
+def needed_columns(table: DataFrame, name: str, chosen: Sequence[str]) -> DataFrame:
+    """The extract ``name`` with the columns that any of the ``chosen`` analyses reads."""
+    readers = [n for n in chosen if name in ANALYSES[n][1]]
+    if any(n not in ANALYSIS_COLUMNS for n in readers):
+        return table
+    read = {"CRASH_ID"}.union(*(ANALYSIS_COLUMNS[n] for n in readers))
+    return table.select(*[c for c in table.columns if c in read])
+
+
 @contextmanager
 def _inputs(tables: CrashTables, chosen: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
     """The extracts that the chosen analyses read, each read from its source once.
 
-    Several analyses share an extract, so it is kept on the executors' disks while they
-    run; partitions lost with an executor are read again.
+    Several analyses share an extract, so the columns they use are kept on the executors'
+    disks while they run; partitions lost with an executor are read again.
     """
-    frames = {t: tables.table(t) for t in sorted({t for n in chosen for t in ANALYSES[n][1]})}
+    names = sorted({t for n in chosen for t in ANALYSES[n][1]})
+    frames = {t: needed_columns(tables.table(t), t, chosen) for t in names}
     kept = [df.persist(StorageLevel.DISK_ONLY) for df in frames.values()] if len(chosen) > 1 else []
     try:
         for df in kept:

@@ -87,12 +87,10 @@ def type_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 # Options for headered crash CSVs: all fields read as text (no inference pass), NULL as
-# an empty field, blanks kept, quotes doubled inside quoted fields.  One record a line lets
-# many tasks read a large file; pass multiLine=true for files whose fields hold line breaks.
+# an empty field, blanks kept, quotes doubled inside quoted fields.
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
-    "multiLine": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -101,6 +99,17 @@ CSV_READ_OPTIONS = {
 }
 
 
+def has_records_over_lines(spark: SparkSession, path: str, quote: str = '"') -> bool:
+    """Whether a quoted value in the CSV files under ``path`` may hold a line break.
+
+    The first line of such a record has an odd number of quotes, since quotes inside a
+    value are doubled.  The lines are searched in parallel, without parsing them.
+    """
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit(quote), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def csv_scan(
     spark: SparkSession, path: str, infer_schema: bool = False, options: dict[str, str] | None = None
 ) -> DataFrame:
@@ -108,11 +117,15 @@ def csv_scan(
 
     By default every field is text; ``infer_schema`` adds Spark's inference pass, which
     reads the data twice and may turn codes such as ZIPs with leading zeros into numbers.
+
+    Where every record is one line, many tasks share a large file.  Files with a line
+    break inside a value are read by one task each.  Which of the two holds is found out
+    by :func:`has_records_over_lines`; give the option ``multiLine`` to save that search.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", str(infer_schema).lower())
-    if options:
-        reader = reader.options(**options)
-    return reader.csv(path)
+    chosen = {**CSV_READ_OPTIONS, "inferSchema": str(infer_schema).lower(), **(options or {})}
+    if "multiline" not in {name.lower() for name in chosen}:
+        chosen["multiLine"] = str(has_records_over_lines(spark, path, chosen["quote"])).lower()
+    return spark.read.options(**chosen).csv(path)
 
 
 def read_crash_csv(

@@ -17,7 +17,7 @@ def lenient_int_expected(value):
     if value is None:
         return None
     t = value.strip(" ")
-    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", t):
         return None
     whole = int(re.match(r"[+-]?[0-9]+", t).group(0))
     return whole if -(2**31) <= whole < 2**31 else None

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from crashlens.functions.predicates import lenient_int, normalize_text
+from crashlens.functions.predicates import is_non_numeric, lenient_int, normalize_text
 from crashlens.operators.joins import expand_counts, fanout_count, pair_rows, semi_join_small
 from crashlens.operators.topk import rank_slice, top_k, top_per_group
 
@@ -72,6 +72,12 @@ def test_semi_join_small_on_a_list_from_the_same_table(spark):
     assert [r.v for r in semi_join_small(df, top, [("v", "v")]).collect()] == ["a", "a"]
 
 
+def test_code_ending_in_a_dot_is_read_as_a_number_but_stays_a_name(spark):
+    df = spark.createDataFrame([("98.",), ("98.0",), (" 98 ",), ("TX",), (None,)], "v string")
+    got = {r.v: (r.i, r.n) for r in df.select("v", lenient_int("v").alias("i"), is_non_numeric("v").alias("n")).collect()}
+    assert got == {"98.": (98, True), "98.0": (98, False), " 98 ": (98, False), "TX": (None, True), None: (None, True)}
+
+
 def test_lenient_int_reads_whole_numbers_only(spark):
     values = [" 98 ", "98.0", "+7", "-3", "1e2", "0x10", ".5", "99999999999", "TX", "NA", "", None, "2147483647", "12.", "1.25"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -79,7 +85,7 @@ def test_lenient_int_reads_whole_numbers_only(spark):
     assert got == {
         " 98 ": 98, "98.0": 98, "+7": 7, "-3": -3, "1e2": None, "0x10": None, ".5": None,
         "99999999999": None, "TX": None, "NA": None, "": None, None: None, "2147483647": 2147483647,
-        "12.": None, "1.25": 1,
+        "12.": 12, "1.25": 1,
     }
 
 

@@ -37,6 +37,15 @@ def test_report_writes_every_analysis_as_run_alone(spark, tables):
         assert _rows(stored) == _rows(_alone(tables, name))
 
 
+def test_report_keeps_only_columns_in_use(tables):
+    kept = lambda name, *chosen: set(report.needed_columns(tables.table(name), name, chosen).columns)
+    assert kept("damages", *ANALYSES) == {"CRASH_ID", "DAMAGED_PROPERTY"}
+    assert kept("charges", *ANALYSES) == {"CRASH_ID", "CHARGE"}
+    assert kept("persons", *ANALYSES) == set(tables.persons.columns)  # repeated rows are compared whole
+    assert kept("persons", "top_non_female_state") == {"CRASH_ID", "PRSN_GNDR_ID", "DRVR_LIC_STATE_ID"}
+    assert "VEH_MOD_ID" not in kept("units", *ANALYSES) and len(kept("units", *ANALYSES)) < 18
+
+
 def test_unknown_name_fails_before_writing(spark, tables):
     out = os.path.join(tempfile.mkdtemp(prefix="report-"), "root")
     with pytest.raises(ValueError, match="no_such_analysis"):

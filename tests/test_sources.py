@@ -36,6 +36,24 @@ def test_csv_binds_by_header_name_and_keeps_text(spark):
     assert rows == [(-1, "POLE\nDOWN", "z"), (101, " NONE ", "x"), (102, 'FENCE, "OLD"', "y"), (103, None, "w")]
 
 
+def test_large_csv_without_line_breaks_in_values_is_read_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "damages.csv")
+    _write(path, "CRASH_ID,DAMAGED_PROPERTY\n" + "".join(f'{i},"FENCE, ""{i}"""\n' for i in range(60_000)))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        plain = read_crash_csv(spark, path, "damages")
+        assert plain.rdd.getNumPartitions() > 4 and plain.distinct().count() == 60_000
+        with open(path, "a", encoding="utf-8") as f:  # one value over two lines, far behind the header
+            f.write('60000,"POLE\nDOWN"\n')
+        broken = read_crash_csv(spark, path, "damages")
+        assert broken.count() == 60_001
+        assert broken.where("CRASH_ID = 60000").collect()[0].DAMAGED_PROPERTY == "POLE\nDOWN"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_csv_missing_required_column_names_it(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "charges.csv")
