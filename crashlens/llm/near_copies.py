@@ -8,9 +8,11 @@ once every coordinate has its dart, so a signature costs about as many hashes as
 document has elements, plus a constant.
 
 Documents that agree in a whole band of coordinates are candidates.  Each is compared
-with the first and the last document of its band, which joins most groups; then all pairs
-of a band that are still in different groups are compared.  Clear cases are decided by
-their signatures, the others by their texts.
+with the first and the last document of its band, which joins most groups.  Documents of a
+band that are still in different groups are compared too, but for those whose runs rule a
+link out: two texts that share no rare run have only their frequent runs in common, and
+counting those shows that most texts on the fringe of a large group are too different from
+all of it.  Clear cases are decided by their signatures, the others by their texts.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ SURE_ABOVE, SURE_BELOW = 0.90, 0.70
 # Darts thrown together, about one for each word and DARTS_EACH for a text's signature;
 # bounds a worker's memory.
 DARTS_AT_ONCE, DARTS_EACH = 400_000, 2_000
+# Most texts that may hold a run for it to count as rare.  All texts with a rare run in
+# common are looked at in pairs.
+RARE = 16
 # Texts of a band on either side of a comparison between groups that one task takes together.
 BLOCK = 256
 
@@ -204,12 +209,17 @@ def _pairs_with_ends(entries: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of texts that share a band but no group.
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def word_runs(texts: pd.Series) -> pd.Series:
+    """The distinct five-word runs of arrays of word hashes."""
+    return pd.Series([_shingles([words])[0].view(np.int64) for words in texts], dtype=object)
 
-    Members of a band's largest group meet only those outside it, so a band that is one
-    group costs nothing.  Both sides are dealt over blocks: no task gets a whole band.
-    Bands of up to three texts were compared in full with their ends.
+
+def _open_bands(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of every band that still has several groups: ``band``, ``doc_id``, ``label``.
+
+    ``main`` is the band's largest group, ``n`` its texts and ``others`` those outside
+    ``main``.  Bands of up to three texts were compared in full with their ends.
     """
     crowded = entries.groupBy("band").count().where(F.col("count") > 3).select("band")
     named = (
@@ -222,19 +232,70 @@ def _pairs_between_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
              (F.sum("count") - F.max("count")).alias("others"))
         .where(F.col("others") > 0)
     )
-    members = written(named.join(shapes, "band"), "open-bands")
+    return written(named.join(shapes, "band"), "open-bands")
+
+
+def _enough(common: Column, sizes: Column) -> Column:
+    """Whether texts with ``sizes`` runs together can be similar with ``common`` runs in common."""
+    return (1 + MIN_SIMILARITY) * common >= MIN_SIMILARITY * sizes - 1e-6
+
+
+def _pairs_between_groups(docs: DataFrame, entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs of texts that share a band but no group and may be similar.
+
+    Pairs with a rare run in common come from the runs.  Any other pair has at most the
+    frequent runs of either text in common, so it is only listed where these suffice.
+    """
+    members = _open_bands(entries, labels)
+    wanted = members.select("doc_id", "label").distinct()
+    texts = written(
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+        .select("doc_id", "label", word_runs(_word_hashes(F.col("text"))).alias("runs")), "open-runs")
+    runs = texts.select("doc_id", F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = written(runs.join(holders, "run"), "shared-runs")
+    counted = shared.groupBy("doc_id").agg(
+        F.count("*").alias("shared"), F.count_if(F.col("holders") > RARE).alias("frequent"))
+    facts = written(
+        texts.select("doc_id", "label", F.size("runs").alias("size")).join(counted, "doc_id")
+        .where(_enough(F.col("shared"), F.col("size") + F.col("shared"))), "open-texts")
+    return _pairs_by_rare_runs(shared, facts).union(_pairs_by_frequent_runs(members, facts)).distinct()
+
+
+def _pairs_by_rare_runs(shared: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs of ``facts`` in different groups that have a rare run in common."""
+    together = (
+        shared.where(F.col("holders") <= RARE).groupBy("run").agg(F.array_sort(F.collect_set("doc_id")).alias("texts"))
+        .select("texts").distinct().select("texts", F.explode("texts").alias("a"))
+        .select("a", F.explode(F.filter("texts", lambda b: b > F.col("a"))).alias("b")).distinct()
+    )
+    side = lambda i: facts.select(F.col("doc_id").alias("ab"[i]), *[F.col(c).alias(f"{c}_{i}") for c in ("label", "size", "shared")])
+    likely = (F.col("label_0") != F.col("label_1")) & _enough(F.least("shared_0", "shared_1"), F.col("size_0") + F.col("size_1"))
+    return together.join(side(0), "a").join(side(1), "b").where(likely).select("a", "b")
+
+
+def _pairs_by_frequent_runs(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs of a band in different groups whose frequent runs alone could make them similar.
+
+    Members of a band's largest group meet only those outside it, so a band that is one
+    group costs nothing.  Both sides are dealt over blocks: no task gets a whole band.
+    """
+    able = facts.where(_enough(F.col("frequent"), F.col("size") + F.col("frequent"))).drop("label")
+    members = members.join(able, "doc_id")
     blocks = lambda size: F.ceil(F.col(size) / BLOCK)
     block_of = lambda size: F.pmod(F.xxhash64("doc_id"), blocks(size))
     every = lambda size: F.explode(F.sequence(F.lit(0).cast("bigint"), blocks(size) - 1))
     outside = members.where(F.col("label") != F.col("main")).select(
-        "band", block_of("others").alias("i"), every("n").alias("j"), F.col("doc_id").alias("a"), F.col("label").alias("la"))
+        "band", block_of("others").alias("i"), every("n").alias("j"), F.col("doc_id").alias("a"), F.col("label").alias("la"),
+        F.col("size").alias("sa"), F.col("frequent").alias("fa"))
     anyone = members.select(
-        "band", every("others").alias("i"), block_of("n").alias("j"), F.col("doc_id").alias("b"),
-        F.col("label").alias("lb"), (F.col("label") == F.col("main")).alias("in_main"))
+        "band", every("others").alias("i"), block_of("n").alias("j"), F.col("doc_id").alias("b"), F.col("label").alias("lb"),
+        F.col("size").alias("sb"), F.col("frequent").alias("fb"), (F.col("label") == F.col("main")).alias("in_main"))
     return (
         outside.join(anyone, ["band", "i", "j"])
         .where((F.col("la") != F.col("lb")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .where(_enough(F.least("fa", "fb"), F.col("sa") + F.col("sb")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
@@ -274,11 +335,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     signed = written(hashed.select("doc_id", "text_key", "s.*"), "signatures")
     known = signed.where(F.col("doc_id").isNotNull())
     copies = written(known.groupBy("text_key").agg(F.min("doc_id").alias("first")), "exact-copies")
-    firsts = known.join(copies.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    firsts = written(
+        known.join(copies.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "distinct-texts")
     entries = firsts.where(F.col("bands").isNotNull()).select("doc_id", F.explode("bands").alias("band"))
     links = written(_similar(docs, firsts, _pairs_with_ends(entries)), "similar")
     labels = connected(links)
-    missed = written(_pairs_between_groups(entries, labels), "unchecked-pairs")
+    missed = written(_pairs_between_groups(docs, entries, labels), "unchecked-pairs")
     if not missed.isEmpty():
         links = written(links.union(_similar(docs, firsts, missed)).distinct(), "similar")
         labels = connected(links)
