@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import (
-    analyses, approx, building_blocks, cleaning, patterns, profiles, quality, report, safety, worded,
+    analyses, approx, building_blocks, cleaning, patterns, places, profiles, publishing, quality, report, risks, safety,
+    trends, vehicles, worded,
 )
-from crashlens.sources.sink import fresh_dir, store_and_reload
+from crashlens.sources.sink import fresh_dir, store_and_reload, write_parquet
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
 
@@ -483,3 +484,59 @@ def pedestrian_fatalities_by_age_band(spark: SparkSession, root: str) -> DataFra
 def hit_and_run_by_unit_type(spark: SparkSession, root: str) -> DataFrame:
     """Units rows and hit-and-run units (flag exactly 'Y') per kind of unit (NULL a kind)."""
     return safety.hit_and_run_by_unit_type(_tables(spark, root).units)
+
+
+# Jobs that also read the crash list (``crashes.parquet``), and risks over all crashes.
+
+def crash_hours(spark: SparkSession, root: str) -> DataFrame:
+    """All, alcohol-related and fatal crashes per weekday and hour of the day."""
+    t = _tables(spark, root)
+    return trends.crash_hours(t.crashes, t.units, t.persons)
+
+
+def county_month_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly safety report per county, stored with one folder per year."""
+    t = _tables(spark, root)
+    return trends.store_county_months(trends.county_month_report(t.crashes, t.persons), fresh_dir(spark, "county-months"))
+
+
+def yearly_code_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the recorded values of every text column of units and persons moved from year to year."""
+    t = _tables(spark, root)
+    return trends.yearly_code_drift(t.crashes, {"units": t.units, "persons": t.persons})
+
+
+def crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Places where crashes cluster within 100 metres, with their size, fatal crashes and centre."""
+    t = _tables(spark, root)
+    return places.crash_hotspots(t.crashes, t.persons)
+
+
+def published_severity_table(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes per county and severity with small counts hidden; the totals are stored beside it."""
+    crashes = _tables(spark, root).crashes
+    for name, totals in zip(("county-totals", "severity-totals"), publishing.severity_totals(crashes)):
+        write_parquet(totals, fresh_dir(spark, name))
+    return publishing.published_severity_table(crashes)
+
+
+def fatality_risk_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Odds of being killed by person type, gender, age, airbag and helmet, each adjusted for the others."""
+    return risks.fatality_risk_factors(_tables(spark, root).persons)
+
+
+def unusual_make_risks(spark: SparkSession, root: str) -> DataFrame:
+    """Makes in whose vehicles people are killed more often than chance explains."""
+    t = _tables(spark, root)
+    return risks.unusual_make_risks(t.units, t.persons)
+
+
+def factor_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Contributing factors, charges and injuries that occur together in one percent of crashes or more."""
+    t = _tables(spark, root)
+    return risks.factor_combinations(t.units, t.persons, t.charges)
+
+
+def vin_typo_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles recorded under two VINs that differ by one typing error."""
+    return vehicles.vin_typo_matches(_tables(spark, root).units)

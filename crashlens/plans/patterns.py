@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.predicates import CONTRIBUTING_FACTOR_COLUMNS
+from crashlens.functions.predicates import CONTRIBUTING_FACTOR_COLUMNS, EXCLUDED_BODY_STYLES
 from crashlens.operators.groups import connected
-
-# Body styles that name no style.
-NO_BODY_STYLE = ("NA", "UNKNOWN", "NOT REPORTED", "OTHER  (EXPLAIN IN NARRATIVE)")
+from crashlens.plans.vehicles import usable_vins
 
 
 def contributing_factor_outcomes(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def body_style_collisions(units: DataFrame, persons: DataFrame) -> DataFrame:
     both occur on one and the same unit only.
     """
     kept = (
-        units.where(~F.col("VEH_BODY_STYL_ID").isin(*NO_BODY_STYLE))
+        units.where(~F.col("VEH_BODY_STYL_ID").isin(*EXCLUDED_BODY_STYLES))
         .select("CRASH_ID", "UNIT_NBR", F.col("VEH_BODY_STYL_ID").alias("style")).distinct()
     )
     killed = (
@@ -91,8 +89,7 @@ def linked_crash_groups(units: DataFrame) -> DataFrame:
     Each vehicle links its crashes to the smallest of them, not to each other, so a
     vehicle in n crashes gives n - 1 links.
     """
-    vin = F.upper(F.trim("VIN"))
-    seen = units.select("CRASH_ID", vin.alias("vin")).where(F.col("vin").rlike(r"\A[A-Z0-9]{17}\z")).distinct()
+    seen = usable_vins(units)
     shared = seen.groupBy("vin").agg(F.min("CRASH_ID").alias("first"), F.max("CRASH_ID").alias("last"))
     shared = seen.join(shared.where(F.col("first") < F.col("last")), "vin")
     labels = connected(

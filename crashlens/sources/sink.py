@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 WRITE_MODES = ("error", "errorifexists", "overwrite")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Store ``df`` as an unpartitioned Parquet folder.
+def write_parquet(df: DataFrame, path: str, mode: str = "error", folders: Sequence[str] = ()) -> None:
+    """Store ``df`` as a Parquet folder, with one subfolder per value of the columns ``folders``.
 
     ``error`` (the default) refuses an existing folder and leaves it untouched;
     ``overwrite`` replaces the old contents entirely.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).partitionBy(*folders).parquet(path)
 
 
 def store_and_reload(df: DataFrame, path: str, mode: str = "error") -> DataFrame:

@@ -203,3 +203,8 @@ class CrashTables:
     @property
     def restrictions(self) -> DataFrame:
         return self.table("restrictions")
+
+    @property
+    def crashes(self) -> DataFrame:
+        """The crash list: date, time, place and first severity of every crash (Parquet)."""
+        return self.spark.read.parquet(f"{self.root}/crashes.parquet")
