@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.tables import read_table
+from crashlens.llm.tables import join_per_key, read_table, unit_interval
 
 LONGEST_RUN = 4
 FEATURES = 2**16  # letter runs are hashed into this many
@@ -175,11 +175,17 @@ def fit(texts: list[str], languages: list[str], idf: np.ndarray) -> LanguageMode
 
 
 def labelled_sample(docs: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> pd.DataFrame:
-    """``text`` and ``lang`` of at most ``most`` documents of each language."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(by_hash)).where(F.col("place") <= most)
-    ids = chosen.select("doc_id").distinct()
+    """``text`` and ``lang`` of at most ``most`` documents of each language, those lowest by hash.
+
+    Languages are counted first, so that only about twice as many ids as wanted are sorted
+    for any of them, however common it is.
+    """
+    named = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    sizes = named.groupBy(F.col("lang").alias("key")).agg(F.count("*").alias("n"))
+    low = join_per_key(named, F.col("lang"), sizes, "language", F.col("doc_id")).where(
+        unit_interval(F.col("doc_id")) * F.col("language.n") < 2 * most)
+    by_hash = Window.partitionBy("lang").orderBy(unit_interval(F.col("doc_id")), "doc_id")
+    ids = low.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= most).select("doc_id").distinct()
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id", "left_semi")
     return sample.where(F.col("lang").isNotNull()).orderBy("doc_id").select("text", "lang").toPandas()
 

@@ -55,15 +55,16 @@ def join_per_key(rows: DataFrame, key: Column, per_key: DataFrame, name: str, sp
     share of all rows is joined by many tasks when ``per_key`` is too large to broadcast.
     """
     values = [c for c in per_key.columns if c != "key"]
+    no_key, of_key, salt = on = [free_name(rows, c) for c in ("_no_key", "_key", "_salt")]
     right = per_key.select(
         F.struct(*values).alias(name),
-        F.col("key").isNull().alias("_no_key"),
-        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("_key"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
+        F.col("key").isNull().alias(no_key),
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias(of_key),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias(salt),
     )
     left = rows.withColumns({
-        "_no_key": key.isNull(),
-        "_key": F.coalesce(key.cast("string"), F.lit("")),
-        "_salt": F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"),
+        no_key: key.isNull(),
+        of_key: F.coalesce(key.cast("string"), F.lit("")),
+        salt: F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"),
     })
-    return left.join(right, ["_no_key", "_key", "_salt"], "left").drop("_no_key", "_key", "_salt")
+    return left.join(right, on, "left").drop(*on)

@@ -156,7 +156,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
     chosen = labels.where(F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     return (
-        docs.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
+        docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
         .select(F.array_join(words, " ").alias("words"), "toxic").toPandas()
     )
 
@@ -176,10 +176,15 @@ def score_texts(docs: DataFrame, weights: dict[str, float], bias: float) -> Data
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a toxicity ``score`` learned from ``labels`` (``doc_id``, ``toxic``)."""
+    """``docs`` with a toxicity ``score`` learned from ``labels`` (``doc_id``, ``toxic``).
+
+    A column ``score`` that ``docs`` has is replaced; its other columns play no part but
+    for ``text``.  Repeated rows get the same score, and in training each counts.  If the
+    labels are all alike, every text is scored like them; without labels all score 0.
+    """
     sample = training_sample(docs, labels)
     if sample["toxic"].nunique() < 2:
-        raise ValueError("the labels need both toxic and other documents")
+        return docs.withColumn("score", F.lit(float(sample["toxic"].max()) if len(sample) else 0.0))
     weights, bias = fit([set((w or "").split()) for w in sample["words"]], sample["toxic"].to_numpy(np.float64))
     return score_texts(docs, weights, bias)
 
