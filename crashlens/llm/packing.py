@@ -168,6 +168,7 @@ def _pack_task(path: str, size: int, most: int):
                     rows = []
         for window, pieces in windows.pieces.items():
             rows += _placed(first + window, pieces, True)
+        table.older = {}  # a worker that goes on to other work holds on to the latest words only
         yield _frame(rows, names)
 
     return pack
