@@ -20,25 +20,37 @@ def vin_typo_matches(units: DataFrame) -> DataFrame:
 
     VINs that differ in one place are equal without it, and a VIN that lacks a character
     equals the longer one without it.  So VINs meet at what is left after taking out each
-    character in turn.  At most 36 VINs share a remainder and the place of the gap, so no
-    group grows with the data.
+    character in turn.  To send each VIN four times only, not once per character, VINs are
+    first dealt by all but about four neighbouring characters, which holds them together
+    for every gap among those four.
     """
     vins = usable_vins(units, "16,18").groupBy("vin").agg(F.count("*").alias("crashes"))
-    one = F.struct("vin", "crashes")
-    cut = (
-        vins.select(one.alias("v"), F.explode(F.sequence(F.lit(1), F.length("vin"))).alias("gap"))
-        .select("v", "gap", F.concat(F.expr("left(v.vin, gap - 1)"), F.expr("substring(v.vin, gap + 1)")).alias("rest"))
+    dealt = (
+        vins.select("vin", "crashes", F.explode(F.array(*[F.lit(n) for n in (0, 4, 8, 12)])).alias("before"))
+        .select(F.expr("concat(left(vin, before), '-', right(vin, 12 - before))").alias("frame"),
+                F.struct(F.expr("substring(vin, before + 1, length(vin) - 12)").alias("part"), "crashes").alias("v"))
     )
-    alike = cut.groupBy("gap", "rest").agg(F.array_sort(F.collect_list("v")).alias("all")).where(F.size("all") > 1)
-    changed = (
-        alike.select("all", F.posexplode("all").alias("i", "v_1"))
-        .select("v_1", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("v_2"))
+    shared = dealt.groupBy("frame").agg(F.collect_list("v").alias("all")).where(F.size("all") > 1)
+    # Grouping by the frame and more needs no second shuffle.  Gap 0 takes out nothing.
+    before = F.instr("frame", F.lit("-")) - 1
+    last = F.when(before == 12, F.length("v.vin")).otherwise(before + 4)
+    cut = (
+        shared.select("frame", F.explode("all").alias("v"))
+        .select("frame", F.struct(F.expr("replace(frame, '-', v.part)").alias("vin"), "v.crashes").alias("v"))
+        .select("frame", "v", F.explode(F.concat(F.array(F.lit(0)), F.sequence(before + 1, last))).alias("gap"))
+        .select("frame", F.expr("concat(left(v.vin, gap - 1), substring(v.vin, gap + 1))").alias("rest"), F.struct(
+            "v", "gap",  # of equal neighbours only the first counts as the added one
+            F.expr("gap > 1 AND substring(v.vin, gap - 1, 1) = substring(v.vin, gap, 1)").alias("again"),
+        ).alias("c"))
     )
-    missing = (
-        cut.select("rest", "v").distinct().join(vins.select(F.col("vin").alias("rest"), one.alias("short")), "rest")
-        .select(F.least("v", "short").alias("v_1"), F.greatest("v", "short").alias("v_2"))
+    alike = cut.groupBy("frame", "rest").agg(F.array_sort(F.collect_list("c")).alias("all")).where(F.size("all") > 1)
+    pairs = (
+        alike.select("all", F.posexplode("all").alias("i", "a"))
+        .select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
     )
-    return changed.union(missing).select(
-        F.col("v_1.vin").alias("vin_1"), F.col("v_2.vin").alias("vin_2"),
-        F.col("v_1.crashes").alias("crashes_1"), F.col("v_2.crashes").alias("crashes_2"),
+    changed = (F.col("a.gap") == F.col("b.gap")) & (F.col("a.gap") > 0)
+    added = (F.least("a.gap", "b.gap") == 0) & ~F.col("a.again") & ~F.col("b.again")
+    return pairs.where(changed | added).select(
+        F.col("a.v.vin").alias("vin_1"), F.col("b.v.vin").alias("vin_2"),
+        F.col("a.v.crashes").alias("crashes_1"), F.col("b.v.crashes").alias("crashes_2"),
     )
