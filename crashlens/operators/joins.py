@@ -10,8 +10,8 @@ mass-casualty crash can make that product dominate the whole job and land in one
   small per-crash counts are joined, and the products of the counts are summed.  This
   is eager aggregation; it is exact because no filter compares columns of two sides.
 * :func:`pair_rows` returns the pair rows themselves.  Copies are first collapsed into
-  counted rows; every crash's rows are dealt over a fixed number of sub-keys, so a hot
-  one is joined by several tasks; and each joined row is expanded back into its
+  counted rows; the rows of a crash are dealt over up to a fixed number of sub-keys, so
+  a hot one is joined by several tasks; and each joined row is expanded back into its
   multiplicity in bounded chunks spread over tasks.
 * :func:`semi_join_small` filters by a list whose size is bounded by construction
   (such as a top-k list), broadcasting it.
@@ -88,7 +88,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = EXPANSION_CHU
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size")))).select(*data_cols)
 
 
-# Tasks that share the left rows of one join key; the right rows go to each of them.
+# Most tasks that share the left rows of one join key; the right rows go to each of them.
 PAIR_SALTS = 32
 
 
@@ -106,14 +106,15 @@ def pair_rows(
     Equal to ``left.join(right, on).select(...)`` for a right side with few distinct
     ``right_cols`` per key, such as a short list of codes.  Each side is first counted
     per distinct value combination, so copies never travel; the left rows of every key
-    are dealt over ``salts`` sub-keys, to each of which the right rows are copied; and
-    each joined row is expanded back to its multiplicity in chunks spread over tasks.
+    are dealt over ``salts`` sub-keys; the right rows are copied to those that hold left
+    rows, so a key with one left row gets one copy; and each joined row is expanded back
+    to its multiplicity in chunks spread over tasks.
     """
     on = list(on)
     lc = left.groupBy(*on, *left_cols).agg(F.count(F.lit(1)).alias("_nl"))
     rc = right.groupBy(*on, *right_cols).agg(F.count(F.lit(1)).alias("_nr"))
     ls = lc.withColumn("_salt", F.pmod(F.xxhash64(*on, *left_cols), F.lit(salts)).cast("int"))
-    rs = rc.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rs = rc.join(ls.select(*on, "_salt").distinct(), on, "inner")
     joined = ls.join(rs, [*on, "_salt"], "inner").select(
         *on, *left_cols, *right_cols, (F.col("_nl") * F.col("_nr")).alias("_n")
     )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from crashlens.operators.joins import pair_rows
 from crashlens.plans import vehicles
 
 
@@ -36,3 +37,8 @@ def shuffled(df, metric="shuffleRecordsWritten"):
 def test_vin_typos_send_a_vin_a_few_times_not_once_per_character(spark, large_joins):
     units = spark.range(3000).selectExpr("id AS CRASH_ID", "upper(substring(sha2(string(id), 256), 1, 17)) AS VIN")
     assert 0 < shuffled(vehicles.vin_typo_matches(units)) <= 6 * 3000
+
+
+def test_pair_rows_copies_the_right_side_only_where_left_rows_are(spark, large_joins):
+    left, right = spark.range(2000).selectExpr("id AS k", "id AS a"), spark.range(2000).selectExpr("id AS k", "1 AS b")
+    assert 0 < shuffled(pair_rows(left, right, ["k"], ["a"], ["b"])) <= 10 * 2000
