@@ -3,7 +3,7 @@
 import pytest
 
 from crashlens.operators.joins import pair_rows
-from crashlens.plans import vehicles
+from crashlens.plans import places, vehicles
 
 
 @pytest.fixture
@@ -42,3 +42,8 @@ def test_vin_typos_send_a_vin_a_few_times_not_once_per_character(spark, large_jo
 def test_pair_rows_copies_the_right_side_only_where_left_rows_are(spark, large_joins):
     left, right = spark.range(2000).selectExpr("id AS k", "id AS a"), spark.range(2000).selectExpr("id AS k", "1 AS b")
     assert 0 < shuffled(pair_rows(left, right, ["k"], ["a"], ["b"])) <= 10 * 2000
+
+
+def test_close_places_send_a_place_to_few_cubes(spark, large_joins):
+    at = spark.range(3000).selectExpr("id AS place", "1 AS crashes", "6e6 + id % 50 * 997 AS x", "id DIV 50 * 991 AS y", "id * 13.0 AS z")
+    assert 0 < shuffled(places.close_places(at, 100.0, "place", "crashes")) <= 6 * 3000
