@@ -99,12 +99,25 @@ GROUP BY a.county, a.month, a.crashes, a.killed
 
 
 def _values_per_year(table: DataFrame, name: str, years: DataFrame) -> DataFrame:
-    """Rows of ``table`` per text column, value and year of the crash."""
+    """Rows of ``table`` per text column, value and year of the crash.
+
+    A row's texts meet its crash as one text, which is half as large as separate columns.
+    For that, backslashes and separators inside ``value`` are written as ``\\e`` and ``\\s``.
+    """
     texts = [c for c, kind in table.dtypes if kind == "string"]
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts]))
+    between, missing = "\x1f", "\\n"
+
+    def written(c: str) -> Column:
+        plain = F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\e")), F.lit(between), F.lit("\\s"))
+        return F.coalesce(plain, F.lit(missing))
+
+    row = F.concat_ws(between, *[written(c) for c in texts]).alias("row")
+    value = F.when(F.col("text") != missing, F.col("text")).alias("value")
     return (
-        table.join(years, "CRASH_ID").select("year", cells.alias("cell"))
-        .groupBy(F.lit(name).alias("table_name"), "cell.column_name", "cell.value", "year").agg(F.count("*").alias("n"))
+        table.select("CRASH_ID", row).join(years, "CRASH_ID")
+        .select("year", F.posexplode(F.split("row", between)).alias("i", "text"))
+        .select("year", F.array(*[F.lit(c) for c in texts])[F.col("i")].alias("column_name"), value)
+        .groupBy(F.lit(name).alias("table_name"), "column_name", "value", "year").agg(F.count("*").alias("n"))
     )
 
 

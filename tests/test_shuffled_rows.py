@@ -1,9 +1,11 @@
 """How many rows jobs send between tasks when no table is small enough to copy to every task."""
 
+from datetime import date
+
 import pytest
 
 from crashlens.operators.joins import pair_rows
-from crashlens.plans import places, vehicles
+from crashlens.plans import places, trends, vehicles
 
 
 @pytest.fixture
@@ -47,3 +49,18 @@ def test_pair_rows_copies_the_right_side_only_where_left_rows_are(spark, large_j
 def test_close_places_send_a_place_to_few_cubes(spark, large_joins):
     at = spark.range(3000).selectExpr("id AS place", "1 AS crashes", "6e6 + id % 50 * 997 AS x", "id DIV 50 * 991 AS y", "id * 13.0 AS z")
     assert 0 < shuffled(places.close_places(at, 100.0, "place", "crashes")) <= 6 * 3000
+
+
+def test_code_drift_sends_rows_as_one_text(spark, large_joins):
+    crashes = spark.range(3000).selectExpr("id AS CRASH_ID", "make_date(2015 + id % 3, 1, 1) AS CRASH_DATE")
+    units = spark.range(3000).selectExpr("id AS CRASH_ID", *[f"string(id * {i} % 7) AS C{i}" for i in range(1, 31)])
+    assert 0 < shuffled(trends.yearly_code_drift(crashes, {"units": units}), "dataSize") <= 3000 * 200
+
+
+def test_code_drift_tells_similar_texts_apart(spark):
+    crashes = spark.createDataFrame([(1, date(2015, 1, 1)), (2, date(2016, 1, 1))], "CRASH_ID long, CRASH_DATE date")
+    before, now = ["a\x1fb", "\\n", "", "\\", "\\e"], ["a\\sb", None, "\x1f", "\\e", "\\e"]
+    names = [f"C{i}" for i in range(5)]
+    units = spark.createDataFrame([(1, *before), (2, *now)], "CRASH_ID long, " + ", ".join(f"{c} string" for c in names))
+    got = {r.column_name: (r.drift, r.new_values, r.lost_values) for r in trends.yearly_code_drift(crashes, {"units": units}).collect()}
+    assert got == {"C0": (1, 1, 1), "C1": (1, 0, 1), "C2": (1, 1, 1), "C3": (1, 1, 1), "C4": (0, 0, 0)}
