@@ -180,6 +180,11 @@ def sketch_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+# Spark copies a deterministic function into a filter on its result; every task would then
+# compute it twice, in two more Python workers that stay in memory.
+sketch_similarity = sketch_similarity.asNondeterministic()
+
+
 @F.pandas_udf(T.DoubleType())
 def word_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     """Jaccard similarity of the sets of five-word runs of two arrays of word hashes."""
@@ -299,14 +304,18 @@ def _pairs_by_frequent_runs(members: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _similar(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
+def _estimated(firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that may be similar, with the ``estimate`` of their signatures."""
     sketches = firsts.select("doc_id", "sketch")
-    judged = written(
+    return (
         pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-        .select("a", "b", sketch_similarity("x", "y").alias("estimate")).where(F.col("estimate") >= SURE_BELOW),
-        "near-pairs",
+        .select("a", "b", sketch_similarity("x", "y").alias("estimate")).where(F.col("estimate") >= SURE_BELOW)
     )
+
+
+def _similar(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
+    judged = written(_estimated(firsts, pairs), "near-pairs")
     unsure = judged.where(F.col("estimate") < SURE_ABOVE).select("a", "b")
     needed = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = written(docs.select("doc_id", "text").join(needed, "doc_id"), "near-texts")

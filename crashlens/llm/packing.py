@@ -93,6 +93,10 @@ class WordIds(dict):
             return [token.id for token in self.model.tokenize(word.translate(LATIN_AS_BYTES))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.older = dict(self)
@@ -104,7 +108,7 @@ _remembered: dict[str, WordIds] = {}
 
 
 def word_ids(path: str) -> WordIds:
-    """One table of ids per worker process and vocabulary, kept from task to task."""
+    """One table of ids per worker process and vocabulary; its tokenizer is kept from task to task."""
     if path not in _remembered:
         _remembered[path] = WordIds(path)
     return _remembered[path]
@@ -168,7 +172,7 @@ def _pack_task(path: str, size: int, most: int):
                     rows = []
         for window, pieces in windows.pieces.items():
             rows += _placed(first + window, pieces, True)
-        table.older = {}  # a worker that goes on to other work holds on to the latest words only
+        table.forget()  # the worker may go on to other work
         yield _frame(rows, names)
 
     return pack

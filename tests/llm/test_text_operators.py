@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +206,14 @@ def test_word_ids_equal_the_tokenizer():
     assert table.of(text) == np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_packing_leaves_no_words_in_its_worker(monkeypatch):
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    pack = packing._pack_task(VOCABULARY, 64, 4)
+    assert sum(map(len, pack(iter([pd.DataFrame({"doc_id": [1, 2], "text": ["one two", "three"]})])))) == 2
+    table = packing.word_ids(VOCABULARY)
+    assert not table and not table.older
+
+
 def test_word_ids_stay_right_when_the_table_fills(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 20)
     table, draw = packing.WordIds(VOCABULARY), random.Random(3)
@@ -273,6 +282,15 @@ def test_url_rules_equal_trying_every_rule(spark):
     assert got[0][2:] == ("example.net/en/", "allow") and got[6][3] == "block" and got[2][2] is None
 
 
+def test_signatures_are_compared_once_per_pair(spark, capsys):
+    firsts = spark.createDataFrame([(1, b"a" * 256), (2, b"a" * 256), (3, b"b" * 256)], "doc_id long, sketch binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    found = near_copies._estimated(firsts, pairs)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.a, r.b) for r in found.collect()] == [(1, 2)]
+
+
 def test_masked_model_learns_word_order():
     # Made-up language: words follow each other in a fixed circle; salad has them in any order.
     rng = np.random.default_rng(1)
