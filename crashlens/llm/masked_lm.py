@@ -32,7 +32,6 @@ ROUNDS = 8
 BLOCK_TOKENS = 400_000
 BATCH = 2_048
 RATE = 0.01
-SCORED_AT_ONCE = 65_536
 # Words that make up at least one in this many of all words are looked up in every task;
 # there are at most as many of them.  The others are too rare to burden one task.
 COMMON = 10_000
@@ -65,44 +64,54 @@ def first_weights(seed: int = 0) -> np.ndarray:
 
 def with_context(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All symbols with ``SIDE`` zeros around each text, the words' positions, and their texts."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(sizes + SIDE) - sizes
-    padded = np.zeros(int((sizes + SIDE).sum()) + SIDE, np.int64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
-    if len(place):
-        padded[place] = np.concatenate(texts)
-    return padded, place, owner
+    gap = np.zeros(SIDE, np.int16)
+    padded = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
+    return padded, np.flatnonzero(padded), np.repeat(np.arange(len(texts)), [len(text) for text in texts])
 
 
 OFFSETS = np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Each column of ``x`` as probabilities."""
+    x = np.exp(x - x.max(axis=0))
+    x /= x.sum(axis=0)
+    return x
 
 
 def _forward(w: dict[str, np.ndarray], around: np.ndarray, group: np.ndarray):
-    seen = w["embed"][around].reshape(len(around), -1)
-    hidden = np.tanh(seen @ w["inner"] + w["inner_bias"])
-    groups = _softmax(hidden @ w["group"] + w["group_bias"])
-    members = _softmax(hidden @ w["member"] + w["member_bias"][group])
-    return seen, hidden, groups, members
+    """The layers' values, with a column for each position (``seen``: a row).
+
+    ``mine`` marks each position's group.
+    """
+    mine = np.zeros((GROUPS, len(group)), np.float32)
+    mine[group, np.arange(len(group))] = 1
+    seen = w["embed"].take(around.ravel(), axis=0).reshape(len(around), -1)
+    hidden = np.tanh(w["inner"].T @ seen.T + w["inner_bias"][:, None])
+    groups = _softmax(w["group"].T @ hidden + w["group_bias"][:, None])
+    members = _softmax(w["member"].T @ hidden + w["member_bias"].T @ mine)
+    return mine, seen, hidden, groups, members
 
 
 def log_probabilities(flat: np.ndarray, padded: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Log-probability of the symbol at each of ``place`` given its neighbours."""
     w, out = unpacked(flat), np.zeros(len(place), np.float32)
-    for at in range(0, len(place), SCORED_AT_ONCE):
-        here = place[at : at + SCORED_AT_ONCE]
+    for at in range(0, len(place), BATCH):
+        here = place[at : at + BATCH]
         group, member = np.divmod(padded[here], MEMBERS)
-        _, _, groups, members = _forward(w, padded[here[:, None] + OFFSETS], group)
-        row = np.arange(len(here))
-        out[at : at + len(here)] = np.log(groups[row, group] * members[row, member] + 1e-30)
+        _, _, _, groups, members = _forward(w, padded[here[:, None] + OFFSETS], group)
+        column = np.arange(len(here))
+        out[at : at + len(here)] = np.log(groups[group, column] * members[member, column] + 1e-30)
     return out
 
 
+def _sums_per_symbol(around: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums (``SYMBOLS`` x ``WIDTH``) of ``values``, which has ``WIDTH`` rows for each column of ``around``."""
+    symbols = around.T.ravel().astype(np.intp)
+    by_width = values.reshape(-1, WIDTH, len(around)).transpose(1, 0, 2).reshape(WIDTH, -1)
+    return np.stack([np.bincount(symbols, row, SYMBOLS) for row in by_width], axis=1)
+
+
 def train(flat: np.ndarray, padded: np.ndarray, place: np.ndarray, seed: int) -> np.ndarray:
     """``flat`` after one pass over the targets ``place`` (Adam steps on the log-loss)."""
     flat = flat.copy()
@@ -113,19 +122,16 @@ def train(flat: np.ndarray, padded: np.ndarray, place: np.ndarray, seed: int) ->
         here = place[at : at + BATCH]
         around = padded[here[:, None] + OFFSETS]
         group, member = np.divmod(padded[here], MEMBERS)
-        seen, hidden, groups, members = _forward(w, around, group)
-        row = np.arange(len(here))
-        groups[row, group] -= 1
-        members[row, member] -= 1
+        mine, seen, hidden, groups, members = _forward(w, around, group)
+        groups -= mine
+        members[member, np.arange(len(here))] -= 1
         groups /= len(here)
         members /= len(here)
-        slope[:] = 0
-        g["group"][:], g["group_bias"][:] = hidden.T @ groups, groups.sum(axis=0)
-        g["member"][:] = hidden.T @ members
-        np.add.at(g["member_bias"], group, members)
-        back = (groups @ w["group"].T + members @ w["member"].T) * (1 - hidden**2)
-        g["inner"][:], g["inner_bias"][:] = seen.T @ back, back.sum(axis=0)
-        np.add.at(g["embed"], around.ravel(), (back @ w["inner"].T).reshape(-1, WIDTH))
+        g["group"][:], g["group_bias"][:] = hidden @ groups.T, groups.sum(axis=1)
+        g["member"][:], g["member_bias"][:] = hidden @ members.T, mine @ members.T
+        back = (w["group"] @ groups + w["member"] @ members) * (1 - hidden**2)
+        g["inner"][:], g["inner_bias"][:] = (back @ seen).T, back.sum(axis=1)
+        g["embed"][:] = _sums_per_symbol(around, w["inner"] @ back)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         flat -= RATE * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-7)

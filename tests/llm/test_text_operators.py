@@ -304,6 +304,17 @@ def test_masked_model_learns_word_order():
     assert likely > -0.5 > -1.5 > salad.mean()
 
 
+def test_masked_model_adds_up_slopes_per_symbol():
+    rng = np.random.default_rng(4)
+    padded, place, _ = masked_lm.with_context([rng.integers(1, masked_lm.SYMBOLS, 200).astype(np.int16) for _ in range(3)])
+    assert padded.dtype == np.int16 and len(place) == 600  # no wider copy of the corpus in any round
+    around = padded[place[:, None] + masked_lm.OFFSETS]
+    values = rng.normal(size=(around.shape[1] * masked_lm.WIDTH, len(around)))
+    plain = np.zeros((masked_lm.SYMBOLS, masked_lm.WIDTH))
+    np.add.at(plain, around.ravel(), values.T.reshape(-1, masked_lm.WIDTH))
+    assert np.allclose(masked_lm._sums_per_symbol(around, values), plain)
+
+
 def test_masked_model_is_trained_on_every_word():
     place = np.arange(1003)
     rounds = [masked_lm.targets_of(place, turn) for turn in range(masked_lm.ROUNDS)]
